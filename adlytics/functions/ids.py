@@ -10,16 +10,17 @@ from adlytics.schema import DEVICE_ID_COLUMNS
 
 
 def has_any_device_id() -> Column:
-    """True when any of the 15 ID columns is a non-empty string.
+    """True when any of the 15 ID columns is a non-empty string, for ``where``.
 
     Deliberately a plain OR of comparisons so the optimizer can push it into
-    the Parquet scan.  Whitespace-only IDs pass here and are resolved later.
+    the Parquet scan (NULL counts as false in a filter).  Whitespace-only IDs
+    pass here and are resolved later.
     """
     cond = None
     for name, _, _ in DEVICE_ID_COLUMNS:
         test = F.col(name) != ""
         cond = test if cond is None else (cond | test)
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def primary_user_id() -> Column:

@@ -62,18 +62,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    multi = (
-        edges.groupBy("hi")
-        .agg(F.min("lo").alias("a"), F.max("lo").alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .limit(1)
-        .count()
+    # One aggregation per vertex answers both questions: does it point to
+    # more than one smaller vertex, and is it both a leaf and a centre?
+    as_leaf = edges.select(
+        F.col("hi").alias("node"), F.col("lo").alias("lo"), F.lit(True).alias("leaf"),
+        F.lit(False).alias("centre"),
     )
-    if multi:
-        return False
-    centres = edges.select(F.col("lo").alias("c")).distinct()
-    chained = centres.join(edges.select(F.col("hi").alias("c")), "c", "left_semi").limit(1).count()
-    return chained == 0
+    as_centre = edges.select(
+        F.col("lo").alias("node"), F.lit(None).cast(edges.schema["lo"].dataType).alias("lo"),
+        F.lit(False).alias("leaf"), F.lit(True).alias("centre"),
+    )
+    per_node = as_leaf.unionByName(as_centre).groupBy("node").agg(
+        F.min("lo").alias("a"), F.max("lo").alias("b"), F.max("leaf").alias("leaf"),
+        F.max("centre").alias("centre"),
+    )
+    bad = per_node.where((F.col("a") != F.col("b")) | (F.col("leaf") & F.col("centre")))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(

@@ -24,6 +24,11 @@ def all_user_ids(log: DataFrame) -> DataFrame:
     return log.select("sessionid", all_device_ids().alias("ids"))
 
 
+def all_device_ids_column():
+    """The ``ids`` column expression of :func:`all_user_ids`."""
+    return all_device_ids()
+
+
 def _events_with_ids(log: DataFrame) -> DataFrame:
     return log.withColumn("ids", all_device_ids()).where(F.size("ids") > 0).withColumn(
         "first_id", F.get(F.col("ids"), 0)
