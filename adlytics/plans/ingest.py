@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlytics.operators import audits
 from adlytics.operators.tags import resolve_app_name
 from adlytics.plans import inputs
-from adlytics.sources import dictionaries, ingest, tables
+from adlytics.sources import dictionaries, ingest, sinks, tables
 from adlytics.sources.snapshots import new_run_dir
 
 
@@ -21,11 +21,20 @@ def ingest_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_ad_log(inputs.log_lines(spark, data_dir))
 
 
-def ingest_ad_log_to_parquet(spark: SparkSession, lines_path: str, out_path: str) -> DataFrame:
-    """Ingest a folder of raw text log files into a Parquet table and return it."""
+def ingest_ad_log_to_parquet(
+    spark: SparkSession, lines_path: str, out_path: str, json_path: str | None = None
+) -> DataFrame:
+    """Ingest a folder of raw text log files into a Parquet table and return it.
+
+    With ``json_path`` the typed log is also exported as JSON lines, read
+    from the written Parquet table so the text is parsed only once.
+    """
     lines = spark.read.text(lines_path)
-    ingest.ingest_ad_log(lines).write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+    sinks.sink_parquet(ingest.ingest_ad_log(lines), out_path)
+    typed = spark.read.parquet(out_path)
+    if json_path:
+        sinks.sink_json(typed, json_path)
+    return typed
 
 
 def ingest_dropped_lines(

@@ -244,3 +244,17 @@ def test_dictionary_last_line_wins(spark):
     assert [tuple(r) for r in conflicts] == [("A1", 2, 2, "New")]
     sw = dictionaries.stopwords_load(numbered(spark, ["the\tx", "The", "the", "", "news "])).collect()
     assert sorted(r["word"] for r in sw) == ["", "The", "news ", "the"]
+
+
+def test_raw_text_to_parquet_and_json(spark, scratch):
+    from adlytics.plans.ingest import ingest_ad_log_to_parquet
+
+    fields = ["1"] * 85
+    fields[0] = "s1"
+    lines = [",".join(fields), ",".join(fields[:84]), ",".join(fields) + ",extra\r"]
+    src = f"{scratch}/raw"
+    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.text(src)
+    typed = ingest_ad_log_to_parquet(spark, src, f"{scratch}/typed", json_path=f"{scratch}/json")
+    assert typed.count() == 2
+    back = spark.read.schema(typed.schema).json(f"{scratch}/json")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, typed.collect()))
