@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlytics.functions.text import is_whitespace_only, not_blank, split_drop_trailing
+from adlytics.operators.lookup import sized_broadcast
 from adlytics.schema import AD_LOG_COLUMNS, ID_COLUMN_NAMES
 
 
 def unmatched_app_ids(log: DataFrame, app_dict: DataFrame) -> DataFrame:
     """``(appid, events, logged_names)`` for log app IDs the dictionary lacks."""
     missing = log.where(F.col("appid").isNotNull()).join(
-        app_dict.select("appid"), "appid", "left_anti"
+        sized_broadcast(app_dict.select("appid")), "appid", "left_anti"
     )
     return missing.groupBy("appid").agg(
         F.count(F.lit(1)).alias("events"),

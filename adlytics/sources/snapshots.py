@@ -26,14 +26,22 @@ _VERSION_DIR = re.compile(r"^v=(\d+)-[0-9a-z]+$")
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured for the session."""
+    """The cluster's shared checkpoint folder, as configured for the session.
+
+    When ``spark.checkpoint.dir`` is not set, a folder under the session's
+    warehouse directory (where Spark keeps managed tables, shared on a
+    cluster) is used instead.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        configured = f"{warehouse.rstrip('/')}/_adlytics_checkpoints"
     return configured.rstrip("/")
 
 
