@@ -34,13 +34,16 @@ def primary_user_id() -> Column:
 
 
 def all_device_ids() -> Column:
-    """Every non-blank device ID in priority order, each with its short prefix."""
-    return F.filter(
-        F.array(
-            *[
-                F.when(not_blank(F.col(name)), F.concat(F.lit(prefix), F.col(name)))
-                for name, _, prefix in DEVICE_ID_COLUMNS
-            ]
-        ),
-        lambda x: x.isNotNull(),
+    """Every non-blank device ID in priority order, each with its short prefix.
+
+    Blank columns become NULL and ``array_except`` drops them; it also drops
+    repeats, but the IDs of one row never repeat because every column has
+    its own prefix.
+    """
+    ids = F.array(
+        *[
+            F.when(not_blank(F.col(name)), F.concat(F.lit(prefix), F.col(name)))
+            for name, _, prefix in DEVICE_ID_COLUMNS
+        ]
     )
+    return F.array_except(ids, F.array(F.lit(None).cast("string")))

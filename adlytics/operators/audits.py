@@ -75,12 +75,12 @@ def keyword_token_counts(log: DataFrame) -> DataFrame:
     aggregation give both counts.
     """
     toks = keyword_tokens(log)
+    shape = "array<struct<token:string,o:int,r:int>>"
+    every = F.col("tokens")
+    distinct = F.array_distinct("tokens")
     entries = F.concat(
-        F.transform("tokens", lambda t: F.struct(t.alias("token"), F.lit(1).alias("o"), F.lit(0).alias("r"))),
-        F.transform(
-            F.array_distinct("tokens"),
-            lambda t: F.struct(t.alias("token"), F.lit(0).alias("o"), F.lit(1).alias("r")),
-        ),
+        F.arrays_zip(every, F.array_repeat(F.lit(1), F.size(every)), F.array_repeat(F.lit(0), F.size(every))).cast(shape),
+        F.arrays_zip(distinct, F.array_repeat(F.lit(0), F.size(distinct)), F.array_repeat(F.lit(1), F.size(distinct))).cast(shape),
     )
     return (
         toks.select(F.inline(entries))

@@ -1,12 +1,14 @@
 """Audience tags per event and weighted tag profiles per user.
 
-A tagger is a function returning a ``Column`` of ``array<struct<tag, weight,
-word>>`` for the current row, built from Spark expressions only.  ``word``
-is filled only for keyword candidates and is what the stop-word filter
-checks.  :func:`event_tags` concatenates the taggers' arrays, explodes once
-and drops stop words with one anti join, so the log is scanned a single
-time however many taggers run.  Custom taggers with the same shape can be
-passed in.
+A tagger is a function returning a ``Column`` of
+``array<struct<prefix string, value string, kw boolean>>`` for the current
+row; the tag is ``prefix + value``, an entry whose value is NULL gives no
+tag, and ``kw`` marks keyword candidates.  :func:`event_tags` concatenates
+the taggers' arrays and explodes once, then drops empty entries, keyword
+tokens of the wrong length and stop words, so the log is scanned a single
+time however many taggers run.  The taggers use no lambda functions, so
+the whole pipeline compiles into Spark's whole-stage generated code.
+Custom taggers with the same shape can be passed in.
 
 Every emitted tag has weight 1.  Prefix and value are joined with no
 separator and values are never trimmed.
@@ -25,7 +27,8 @@ from adlytics.operators.lookup import sized_broadcast
 
 Tagger = Callable[[], Column]
 
-TAG_STRUCT = "struct<tag:string,weight:bigint,word:string>"
+ENTRY_TYPE = "struct<prefix:string,value:string,kw:boolean>"
+ENTRIES_TYPE = f"array<{ENTRY_TYPE}>"
 
 # Prefixes of the tags, as emitted.
 AD_SLOT_CODE_PREFIX = "LC"
@@ -45,18 +48,12 @@ KEYWORD_MIN_LENGTH = 3
 KEYWORD_MAX_LENGTH = 8
 
 
-def _tag(text: Column, word: Column | None = None) -> Column:
-    return F.struct(
-        text.alias("tag"),
-        F.lit(1).cast("bigint").alias("weight"),
-        (word if word is not None else F.lit(None).cast("string")).alias("word"),
-    )
+def _entry(prefix: str, value: Column) -> Column:
+    return F.struct(F.lit(prefix).alias("prefix"), value.alias("value"), F.lit(False).alias("kw"))
 
 
-def _tags(*entries: Column) -> Column:
-    """Array of the given tag structs, leaving out those whose condition failed."""
-    wrapped = [F.when(e.getField("tag").isNotNull(), e) for e in entries]
-    return F.filter(F.array(*wrapped), lambda t: t.isNotNull()).cast(f"array<{TAG_STRUCT}>")
+def _entries(*entries: Column) -> Column:
+    return F.array(*entries).cast(ENTRIES_TYPE)
 
 
 def ad_slot_tags() -> Column:
@@ -66,15 +63,11 @@ def ad_slot_tags() -> Column:
     no ``LN`` tag.
     """
     t = F.col("adspacetype")
-    code = (
-        F.when((t >= 1) & (t <= 9), F.concat(F.lit(AD_SLOT_CODE_PREFIX + "0"), t.cast("string")))
-        .when(t >= 10, F.concat(F.lit(AD_SLOT_CODE_PREFIX), t.cast("string")))
+    code = F.when((t >= 1) & (t <= 9), F.concat(F.lit("0"), t.cast("string"))).when(
+        t >= 10, t.cast("string")
     )
-    name = F.when(
-        not_blank(F.col("adspacetypename")),
-        F.concat(F.lit(AD_SLOT_NAME_PREFIX), F.col("adspacetypename")),
-    )
-    return _tags(_tag(code), _tag(name))
+    name = F.when(not_blank(F.col("adspacetypename")), F.col("adspacetypename"))
+    return _entries(_entry(AD_SLOT_CODE_PREFIX, code), _entry(AD_SLOT_NAME_PREFIX, name))
 
 
 def app_tags(name_col: str = "resolved_appname") -> Tagger:
@@ -82,35 +75,29 @@ def app_tags(name_col: str = "resolved_appname") -> Tagger:
 
     def tagger() -> Column:
         name = F.col(name_col)
-        return _tags(_tag(F.when(not_blank(name), F.concat(F.lit(APP_PREFIX), name))))
+        return _entries(_entry(APP_PREFIX, F.when(not_blank(name), name)))
 
     return tagger
 
 
 def channel_tags() -> Column:
     """``CN`` + the channel number, 0 included; NULL gives nothing."""
-    ch = F.col("adplatformproviderid")
-    return _tags(_tag(F.when(ch.isNotNull(), F.concat(F.lit(CHANNEL_PREFIX), ch.cast("string")))))
+    return _entries(_entry(CHANNEL_PREFIX, F.col("adplatformproviderid").cast("string")))
 
 
 def keyword_tags() -> Column:
-    """``K`` + each ``|``-separated keyword token of 3 to 8 UTF-16 units.
+    """``K`` + each ``|``-separated keyword token, as keyword candidates.
 
-    Trailing empty tokens are dropped; repeats are kept.  The token itself
-    goes to ``word`` so the stop-word filter can drop it later.
+    Trailing empty tokens are dropped; repeats are kept.  The length rule
+    (3 to 8 UTF-16 units) and the stop words are applied after the explode.
     """
     kw = F.col("keywords")
     tokens = F.when(not_blank(kw), split_drop_trailing(kw, "|"))
-    kept = F.filter(
-        tokens,
-        lambda w: (utf16_length(w) >= KEYWORD_MIN_LENGTH) & (utf16_length(w) <= KEYWORD_MAX_LENGTH),
-    )
-    return F.coalesce(
-        F.transform(kept, lambda w: _tag(F.concat(F.lit(KEYWORD_PREFIX), w), w)).cast(
-            f"array<{TAG_STRUCT}>"
-        ),
-        F.array().cast(f"array<{TAG_STRUCT}>"),
+    n = F.size(tokens)
+    zipped = F.arrays_zip(
+        F.array_repeat(F.lit(KEYWORD_PREFIX), n), tokens, F.array_repeat(F.lit(True), n)
     )
+    return F.coalesce(zipped.cast(ENTRIES_TYPE), F.array().cast(ENTRIES_TYPE))
 
 
 def area_tags(province_prefix: str = APP_PREFIX, city_prefix: str = APP_PREFIX) -> Tagger:
@@ -122,9 +109,9 @@ def area_tags(province_prefix: str = APP_PREFIX, city_prefix: str = APP_PREFIX)
 
     def tagger() -> Column:
         p, c = F.col("provincename"), F.col("cityname")
-        return _tags(
-            _tag(F.when(not_blank(p), F.concat(F.lit(province_prefix), p))),
-            _tag(F.when(not_blank(c), F.concat(F.lit(city_prefix), c))),
+        return _entries(
+            _entry(province_prefix, F.when(not_blank(p), p)),
+            _entry(city_prefix, F.when(not_blank(c), c)),
         )
 
     return tagger
@@ -132,10 +119,10 @@ def area_tags(province_prefix: str = APP_PREFIX, city_prefix: str = APP_PREFIX)
 
 def device_tags() -> Column:
     """OS, network and carrier code tags; needs the codes joined by :func:`with_device_codes`."""
-    return _tags(
-        _tag(F.concat(F.lit(OS_PREFIX), F.col("_os_code"))),
-        _tag(F.concat(F.lit(NETWORK_PREFIX), F.col("_network_code"))),
-        _tag(F.concat(F.lit(CARRIER_PREFIX), F.col("_carrier_code"))),
+    return _entries(
+        _entry(OS_PREFIX, F.col("_os_code")),
+        _entry(NETWORK_PREFIX, F.col("_network_code")),
+        _entry(CARRIER_PREFIX, F.col("_carrier_code")),
     )
 
 
@@ -203,11 +190,20 @@ def tag_rows(
 ) -> DataFrame:
     """Apply ``taggers`` to prepared events: ``(*key_cols, tag, weight)``, repeats kept."""
     arrays = [t() for t in taggers]
-    exploded = events.select(*key_cols, F.inline(F.concat(*arrays)))
+    entries = events.select(*key_cols, F.inline(F.concat(*arrays))).where(F.col("value").isNotNull())
+    length = utf16_length(F.col("value"))
+    entries = entries.where(
+        ~F.col("kw") | ((length >= KEYWORD_MIN_LENGTH) & (length <= KEYWORD_MAX_LENGTH))
+    )
     if stopwords is not None:
         sw = sized_broadcast(stopwords.select(F.col("word").alias("_stopword")).distinct())
-        exploded = exploded.join(sw, exploded["word"] == sw["_stopword"], "left_anti")
-    return exploded.select(*key_cols, "tag", "weight")
+        word = F.when(F.col("kw"), F.col("value"))
+        entries = entries.join(sw, word == sw["_stopword"], "left_anti")
+    return entries.select(
+        *key_cols,
+        F.concat(F.col("prefix"), F.col("value")).alias("tag"),
+        F.lit(1).cast("bigint").alias("weight"),
+    )
 
 
 def event_tags(
