@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+DEFAULT_BROADCAST_MAX_ROWS = 500_000
 BROADCAST_MAX_ROWS_CONF = "spark.adlytics.broadcast.maxRows"
 
 

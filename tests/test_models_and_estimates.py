@@ -22,7 +22,9 @@ def test_click_model_learns_a_planted_signal(spark):
     stop = spark.createDataFrame([], "word string")
     scores, auc = models.click_propensity_model(log, app_dict, stop)
     assert auc > 0.95
-    assert scores.count() == log.where("requestmode = 2").where(F.pmod(F.xxhash64("sessionid"), F.lit(5)) == 0).count()
+    assert scores.count() == log.where("requestmode = 2").count()
+    held = scores.where("holdout").count()
+    assert 0 < held < scores.count()
 
 
 def test_segments_separate_distinct_audiences(spark):
