@@ -17,6 +17,7 @@ from adlytics.functions.kpi import BILLED, COUNT_METRICS, METRICS, MONEY_METRICS
 from adlytics.operators import identity, poi, tags
 from adlytics.operators.components import connected_components
 from adlytics.sources import geocode, tables
+from adlytics.operators.lookup import sized_broadcast
 from adlytics.sources.snapshots import new_run_dir
 from adlytics.streaming.common import KeyedResultTable, parquet_stream, run_until_caught_up
 
@@ -175,10 +176,12 @@ def stream_identity_components(
     """Identity components maintained incrementally as log events arrive.
 
     The label table ``(id, component)`` is persisted between micro-batches.
-    A batch's new links touch some existing components; only those
-    components are re-solved, from their members (as stars around their
-    current labels) plus the new links.  Untouched components are carried
-    over as they are.
+    Each batch solves only a small graph: its own links plus, for every ID
+    it touches, a link to that ID's current label.  Because a label is the
+    smallest ID of its component, solving this graph gives every touched
+    component its new label.  The resulting old-to-new label map is then
+    applied to the whole table in one join.  Components the batch does not
+    touch, however large, are never re-solved.
     """
     checkpoint, result = _folders(spark, "stream_identity_components", work_dir)
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("component", T.StringType())])
@@ -195,12 +198,21 @@ def stream_identity_components(
             .unionByName(new_edges.select(F.col("dst").alias("id")))
             .distinct()
         )
-        touched = labels.join(touched_ids, "id", "left_semi").select("component").distinct()
-        members = labels.join(touched, "component", "left_semi")
-        stars = members.select(F.col("id").alias("src"), F.col("component").alias("dst"))
-        relabelled = connected_components(stars.unionByName(new_edges))
-        kept = labels.join(relabelled.select("id"), "id", "left_anti")
-        table.write(kept.unionByName(relabelled), batch_id)
+        current = touched_ids.join(labels, "id", "left").select(
+            "id", F.coalesce(F.col("component"), F.col("id")).alias("old")
+        )
+        small = new_edges.unionByName(current.select(F.col("id").alias("src"), F.col("old").alias("dst")))
+        solved = connected_components(small)
+        label_map = sized_broadcast(
+            current.select("old").distinct().join(solved, F.col("old") == solved["id"]).select(
+                "old", F.col("component").alias("new")
+            )
+        )
+        relabelled = labels.join(label_map, labels["component"] == label_map["old"], "left").select(
+            "id", F.coalesce(F.col("new"), F.col("component")).alias("component")
+        )
+        added = solved.join(labels, "id", "left_anti")
+        table.write(relabelled.unionByName(added), batch_id)
 
     run_until_caught_up(events, checkpoint, merge, output_mode="append")
     return table.current()
