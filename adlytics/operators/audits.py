@@ -15,9 +15,12 @@ def unmatched_app_ids(log: DataFrame, app_dict: DataFrame) -> DataFrame:
     missing = log.where(F.col("appid").isNotNull()).join(
         sized_broadcast(app_dict.select("appid")), "appid", "left_anti"
     )
-    return missing.groupBy("appid").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("appname").alias("logged_names"),
+    # Count per (app, name) first, then per app: one partially aggregated
+    # shuffle instead of duplicating rows for a distinct count.
+    per_name = missing.groupBy("appid", "appname").agg(F.count(F.lit(1)).alias("n"))
+    return per_name.groupBy("appid").agg(
+        F.sum("n").cast("bigint").alias("events"),
+        F.count("appname").alias("logged_names"),
     )
 
 
@@ -52,12 +55,17 @@ def device_id_coverage(log: DataFrame) -> DataFrame:
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in ID_COLUMN_NAMES]
     )
-    long = log.select(F.inline(pairs))
+    # Count each (column, value) first, so a placeholder ID repeated on a
+    # third of the rows collapses map-side; the per-column totals then come
+    # from one row per distinct value.
+    per_value = log.select(F.inline(pairs)).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
     usable = not_blank(F.col("v"))
-    return long.groupBy("column_name").agg(
-        F.count_if(usable).alias("non_blank_rows"),
-        F.count_distinct(F.when(usable, F.col("v"))).alias("distinct_values"),
-        F.count_if(is_whitespace_only(F.col("v"))).alias("whitespace_only_rows"),
+    return per_value.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(usable, F.col("n"))), F.lit(0)).cast("bigint").alias("non_blank_rows"),
+        F.count_if(usable).alias("distinct_values"),
+        F.coalesce(F.sum(F.when(is_whitespace_only(F.col("v")), F.col("n"))), F.lit(0))
+        .cast("bigint")
+        .alias("whitespace_only_rows"),
     )
 
 
