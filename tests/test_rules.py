@@ -258,3 +258,21 @@ def test_raw_text_to_parquet_and_json(spark, scratch):
     assert typed.count() == 2
     back = spark.read.schema(typed.schema).json(f"{scratch}/json")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, typed.collect()))
+
+
+def test_raw_dictionary_files_keep_line_order(spark, scratch):
+    from adlytics.sources.tables import read_numbered_lines
+
+    folder = f"{scratch}/dict"
+    lines = [f"{i}\tname{i}\tp\tc\tA{i % 3}\tu\t5" for i in range(300)]
+    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.text(folder)
+    got = {r["appid"]: r["appname"] for r in dictionaries.app_dict_load(read_numbered_lines(spark, folder)).collect()}
+    assert got == {"A0": "name297", "A1": "name298", "A2": "name299"}
+
+
+def test_log_scan_exposes_sql_view(spark, data_root):
+    from adlytics.sources.tables import log_scan, table_path
+
+    df = log_scan(spark, table_path(f"{data_root}/sf0.001", "ad_events"), view="ad")
+    n = spark.sql("SELECT count(*) AS n FROM ad WHERE requestmode = 1").collect()[0]["n"]
+    assert n == df.where("requestmode = 1").count()
