@@ -276,3 +276,32 @@ def test_log_scan_exposes_sql_view(spark, data_root):
     df = log_scan(spark, table_path(f"{data_root}/sf0.001", "ad_events"), view="ad")
     n = spark.sql("SELECT count(*) AS n FROM ad WHERE requestmode = 1").collect()[0]["n"]
     assert n == df.where("requestmode = 1").count()
+
+
+def test_partitioned_export_round_trip(spark, scratch):
+    from adlytics.sources import sinks
+
+    counts = spark.createDataFrame(
+        [(3, "007", "a/b"), (2, " ", "x"), (1, "", "y"), (4, None, "z"), (5, "北京", "北京")],
+        "ct bigint, provincename string, cityname string",
+    )
+    sinks.sink_json_partitioned(counts, f"{scratch}/out", ["provincename", "cityname"])
+    back = spark.read.schema("ct bigint, provincename string, cityname string").json(f"{scratch}/out")
+    got = sorted((r["ct"], r["provincename"], r["cityname"]) for r in back.collect())
+    assert got == [(1, None, "y"), (2, " ", "x"), (3, "007", "a/b"), (4, None, "z"), (5, "北京", "北京")]
+
+
+def test_single_file_report_keeps_province_order(spark, data_root, scratch):
+    import glob
+    import json
+
+    from adlytics.plans.reports import region_count_report
+
+    out = f"{scratch}/report"
+    rows = region_count_report(spark, f"{data_root}/odd", out_dir=out).collect()
+    files = glob.glob(f"{out}/part-*.json")
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as fh:
+        written = [json.loads(line).get("provincename") for line in fh]
+    assert written == [r["provincename"] for r in rows]
+    assert written == sorted(written, key=lambda p: (p is not None, p or ""))
