@@ -16,7 +16,7 @@ from adlytics.functions.kpi import BILLED, EXCLUSIVE
 from adlytics.operators import reports as R
 from adlytics.plans import inputs
 from adlytics.sources import sinks
-from adlytics.sources.snapshots import new_run_dir
+from adlytics.sources.snapshots import new_run_dir, write_snapshot
 
 # App names kept by the folded app report by default; all others fold into 其他.
 DEFAULT_KEEP_APPS = ["爱奇艺", "腾讯新闻", "PPTV"]
@@ -40,13 +40,14 @@ def region_count_report(
     """Events per province and city, sorted by province.
 
     Writes the sorted rows as one JSON-lines file (the report has one row
-    per region, so a single writer task is bounded) and, when a database URL
-    is given, replaces the database table.  Returns the written file read
-    back in province order.
+    per region, so a single writer task is bounded) as the newest version
+    under ``out_dir``, which replaces the previous one for readers, and,
+    when a database URL is given, replaces the database table.  Returns the
+    written file read back in province order.
     """
     counts = R.region_counts(inputs.ad_log(spark, data_dir))
-    path = out_dir or new_run_dir(spark, "region_count_report")
-    sinks.sink_json(counts, path, single_file=True)
+    root = out_dir or new_run_dir(spark, "region_count_report")
+    _, path = write_snapshot(counts.coalesce(1), root, fmt="json")
     written = spark.read.schema(REGION_COUNT_SCHEMA).json(path)
     if jdbc_url:
         sinks.sink_jdbc(written, jdbc_url, jdbc_table, "overwrite", jdbc_properties)
@@ -122,12 +123,13 @@ def region_count_partitioned_export(
 ) -> DataFrame:
     """Region counts written as JSON in province/city folders, read back.
 
-    An empty or NULL name is stored in Spark's default partition and reads
+    Each run writes a new version under ``out_dir``, which replaces the
+    previous one for readers.  An empty or NULL name is stored in Spark's default partition and reads
     back as NULL; names are read back as strings so leading zeros survive.
     """
     counts = R.region_counts(inputs.ad_log(spark, data_dir))
-    path = out_dir or new_run_dir(spark, "region_count_partitioned_export")
-    sinks.sink_json_partitioned(counts, path, ["provincename", "cityname"])
+    root = out_dir or new_run_dir(spark, "region_count_partitioned_export")
+    _, path = write_snapshot(counts, root, fmt="json", partition_by=["provincename", "cityname"])
     return spark.read.schema(REGION_COUNT_SCHEMA).json(path).select("ct", "provincename", "cityname")
 
 

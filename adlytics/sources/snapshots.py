@@ -98,7 +98,11 @@ def latest_snapshot(
 
 
 def write_snapshot(
-    df: DataFrame, root: str, version: int | None = None, fmt: str = "parquet"
+    df: DataFrame,
+    root: str,
+    version: int | None = None,
+    fmt: str = "parquet",
+    partition_by: list[str] | None = None,
 ) -> tuple[int, str]:
     """Write ``df`` as a new snapshot and return ``(version, path)``.
 
@@ -111,7 +115,10 @@ def write_snapshot(
         current = latest_snapshot(spark, root)
         version = 0 if current is None else current[0] + 1
     path = f"{root.rstrip('/')}/v={version:010d}-{uuid.uuid4().hex[:8]}"
-    df.write.format(fmt).mode("errorifexists").save(path)
+    writer = df.write.format(fmt).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return version, path
 
 

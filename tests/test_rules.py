@@ -298,8 +298,13 @@ def test_single_file_report_keeps_province_order(spark, data_root, scratch):
     from adlytics.plans.reports import region_count_report
 
     out = f"{scratch}/report"
+    region_count_report(spark, f"{data_root}/sf0.001", out_dir=out).collect()
     rows = region_count_report(spark, f"{data_root}/odd", out_dir=out).collect()
-    files = glob.glob(f"{out}/part-*.json")
+    from adlytics.sources.snapshots import latest_snapshot
+
+    newest = latest_snapshot(spark, out)
+    assert newest[0] == 1
+    files = glob.glob(f"{newest[1]}/part-*.json")
     assert len(files) == 1
     with open(files[0], encoding="utf-8") as fh:
         written = [json.loads(line).get("provincename") for line in fh]
