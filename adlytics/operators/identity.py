@@ -139,12 +139,15 @@ def identity_hub_ids(log: DataFrame, min_neighbours: int = 50) -> DataFrame:
     )
 
 
-def profile_preview(merged: DataFrame, n: int = 20) -> DataFrame:
+def profile_preview(merged: DataFrame, n: int = 20, components: DataFrame | None = None) -> DataFrame:
     """Every row of the ``n`` components with the smallest labels.
 
-    The labels are picked with a top-``n`` (no global sort) and the bounded
+    The labels are picked with a top-``n`` (no global sort), from the
+    ``(id, component)`` table when given (every component label appears
+    there, and it is far smaller than the merged profiles), and the bounded
     list of ``n`` labels is broadcast into a semi join, so whole profiles
     come back and none is cut short.
     """
-    labels = merged.select("component").distinct().orderBy("component").limit(n)
+    source = components if components is not None else merged
+    labels = source.select("component").distinct().orderBy("component").limit(n)
     return merged.join(F.broadcast(labels), "component", "left_semi")
