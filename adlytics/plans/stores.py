@@ -54,9 +54,15 @@ def app_dict_publish(spark: SparkSession, data_dir: str, lookup_root: str | None
     return lookup.commit(store_ops.app_dict_publish(current, inputs.app_dict(spark, data_dir)))
 
 
-def app_tags_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """App tags per event with names from the published lookup table."""
+def app_tags_from_store(spark: SparkSession, data_dir: str, lookup_root: str | None = None) -> DataFrame:
+    """App tags per event with names from the published lookup table.
+
+    With ``lookup_root`` the newest published snapshot there is used (as
+    written by :func:`app_dict_publish`); otherwise the data folder's table.
+    """
     published = inputs.published_apps(spark, data_dir)
+    if lookup_root:
+        published = store_ops.SnapshotTable(spark, lookup_root, store_ops.LOOKUP_SCHEMA).current(published)
     named = tags.resolve_app_name(inputs.ad_log(spark, data_dir), published)
     return tags.single_tagger(named, tags.app_tags())
 

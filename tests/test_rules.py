@@ -310,3 +310,20 @@ def test_single_file_report_keeps_province_order(spark, data_root, scratch):
         written = [json.loads(line).get("provincename") for line in fh]
     assert written == [r["provincename"] for r in rows]
     assert written == sorted(written, key=lambda p: (p is not None, p or ""))
+
+
+def test_app_tags_follow_the_published_lookup(spark, data_root, scratch):
+    from compare import diff, spark_rows
+
+    from adlytics.plans import inputs
+    from adlytics.plans.stores import app_dict_publish, app_tags_from_store
+
+    d = f"{data_root}/odd"
+    root = f"{scratch}/lookup"
+    published = app_dict_publish(spark, d, lookup_root=root)
+    again = app_dict_publish(spark, d, lookup_root=root)
+    assert diff(spark_rows(again), spark_rows(published)) == ""
+    got = app_tags_from_store(spark, d, lookup_root=root)
+    want = tags.single_tagger(tags.resolve_app_name(inputs.ad_log(spark, d), again), tags.app_tags())
+    assert diff(spark_rows(got), spark_rows(want)) == ""
+    assert diff(spark_rows(got), spark_rows(app_tags_from_store(spark, d))) != ""
