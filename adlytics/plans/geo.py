@@ -23,34 +23,42 @@ def _pois(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poi_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per POI object of each successful geocoder response."""
     return _pois(spark, data_dir)
 
 
 def poi_area_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """POIs per usable business area."""
     return poi.poi_area_counts(_pois(spark, data_dir))
 
 
 def poi_type_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category tokens of all POIs."""
     return poi.poi_type_counts(_pois(spark, data_dir))
 
 
 def poi_area_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category tokens per usable business area."""
     return poi.poi_area_type_counts(_pois(spark, data_dir))
 
 
 def graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Property-graph vertices, with defaults for edge endpoints that have no row."""
     return graph.graph_build(inputs.graph_vertices(spark, data_dir), inputs.graph_edges(spark, data_dir))
 
 
 def graph_vertex_count(spark: SparkSession, data_dir: str, role: str = "postdoc") -> DataFrame:
+    """Vertices of the built graph whose role equals ``role``."""
     return graph.graph_vertex_count(graph_build(spark, data_dir), role)
 
 
 def graph_edge_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges whose source ID is greater than the target ID."""
     return graph.graph_edge_count(inputs.graph_edges(spark, data_dir))
 
 
 def property_graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postdoc vertices and descending edges in one row."""
     return graph.property_graph_counts(
         inputs.graph_vertices(spark, data_dir), inputs.graph_edges(spark, data_dir)
     )

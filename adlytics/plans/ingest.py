@@ -56,18 +56,22 @@ def ingest_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_dict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App dictionary, one name per app ID, the last line winning."""
     return inputs.app_dict(spark, data_dir)
 
 
 def device_dict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device code dictionary, one code per key, the last line winning."""
     return inputs.device_dict(spark, data_dir)
 
 
 def stopwords_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct stop words."""
     return inputs.stopwords(spark, data_dir)
 
 
 def app_dict_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App IDs on several usable dictionary lines, with the winning name."""
     return dictionaries.app_dict_conflicts(tables.load_table(spark, data_dir, tables.APP_DICT_LINES))
 
 
@@ -78,4 +82,5 @@ def app_name_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_app_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log app IDs the dictionary lacks, with event and name counts."""
     return audits.unmatched_app_ids(inputs.ad_log(spark, data_dir), inputs.app_dict(spark, data_dir))

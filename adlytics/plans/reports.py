@@ -65,14 +65,17 @@ def kpi_region_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine KPIs per carrier name (exclusive rules)."""
     return R.kpi_carrier(inputs.ad_log(spark, data_dir))
 
 
 def kpi_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine KPIs per network name, 'WIFI' and 'Wifi' kept apart (exclusive rules)."""
     return R.kpi_network(inputs.ad_log(spark, data_dir))
 
 
 def kpi_device_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine KPIs per decoded device type: phone, tablet, other (exclusive rules)."""
     return R.kpi_device_type(inputs.ad_log(spark, data_dir))
 
 
@@ -103,18 +106,22 @@ def kpi_app_folded(spark: SparkSession, data_dir: str, keep: list[str] | None =
 
 
 def kpi_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine KPIs per ad channel (exclusive rules)."""
     return R.kpi_channel(inputs.ad_log(spark, data_dir))
 
 
 def kpi_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier, network, device type, OS and channel KPIs in one pass over the log."""
     return R.kpi_all_dimensions(inputs.ad_log(spark, data_dir))
 
 
 def kpi_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed and exclusive values of the five disputed KPIs per province and city."""
     return R.kpi_rule_comparison(inputs.ad_log(spark, data_dir))
 
 
 def kpi_daily_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed KPIs per request day and province."""
     return R.kpi_daily_region(inputs.ad_log(spark, data_dir))
 
 
@@ -124,8 +131,9 @@ def region_count_partitioned_export(
     """Region counts written as JSON in province/city folders, read back.
 
     Each run writes a new version under ``out_dir``, which replaces the
-    previous one for readers.  An empty or NULL name is stored in Spark's default partition and reads
-    back as NULL; names are read back as strings so leading zeros survive.
+    previous one for readers.  An empty or NULL name is stored in Spark's
+    default partition and reads back as NULL; names are read back as
+    strings so leading zeros survive.
     """
     counts = R.region_counts(inputs.ad_log(spark, data_dir))
     root = out_dir or new_run_dir(spark, "region_count_partitioned_export")
