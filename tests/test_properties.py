@@ -100,3 +100,35 @@ def test_reports_prune_columns_and_stay_on_the_jvm(spark, data_root):
 def test_identified_filter_reaches_the_scan(spark, data_root):
     plan = _plan(tags.identified_events(inputs.ad_log(spark, f"{data_root}/sf0.001")))
     assert "PushedFilters: [Or(" in plan
+
+
+def test_component_labels_use_binary_string_order(spark):
+    # Made-up IDs mixing ASCII, accented letters, CJK and emoji.
+    ids = ["IM: z", "IM: é", "ID: 😀", "MC: 北京", "IM: Z", "OD: a", "ID: ~"]
+    edges = [(ids[i], ids[i + 1]) for i in range(len(ids) - 1)] + [("X: 1", "X: 2")]
+    got = labels(spark, edges)
+    assert got == union_find(edges)
+    assert set(got.values()) == {min(ids), "X: 1"}
+
+
+def test_hub_ids_match_brute_force(spark):
+    from events import make_events
+
+    rows = []
+    for i in range(40):
+        rows.append({"imei": f"dev{i}", "idfa": "00000000-0000-0000-0000-000000000000"})
+        if i % 3 == 0:
+            rows.append({"imei": f"dev{i}", "mac": f"m{i % 5}"})
+    rows.append({"imei": " ", "mac": ""})
+    log = make_events(spark, rows)
+    got = {r["id"]: (r["neighbours"], r["events"]) for r in identity.identity_hub_ids(log, 3).collect()}
+    prefixes = {"imei": "IM: ", "mac": "MC: ", "idfa": "ID: "}
+    per_row = [[prefixes[c] + r[c] for c in ["imei", "mac", "idfa"] if c in r and r[c].strip()] for r in rows]
+    neighbours, events = {}, {}
+    for ids in per_row:
+        for a in ids:
+            events[a] = events.get(a, 0) + 1
+            neighbours.setdefault(a, set()).update(b for b in ids if b != a)
+    want = {a: (len(n), events[a]) for a, n in neighbours.items() if len(n) >= 3}
+    assert got == want
+    assert got["ID: 00000000-0000-0000-0000-000000000000"] == (40, 40)
