@@ -79,9 +79,15 @@ class KeyedResultTable:
         """Snapshot ``batch_id + 1``: the previous rows with ``updates`` replacing theirs by key."""
         if self.already_written(batch_id):
             return
-        prev = self.previous(batch_id)
-        kept = prev.join(updates, _null_safe_on(prev, updates, self.keys), "left_anti")
-        self.write(kept.unionByName(updates.select(*prev.columns)), batch_id)
+        # The batch is read twice (anti join and union); keep it for the
+        # duration of this write instead of recomputing the micro-batch.
+        updates = updates.persist()
+        try:
+            prev = self.previous(batch_id)
+            kept = prev.join(updates, _null_safe_on(prev, updates, self.keys), "left_anti")
+            self.write(kept.unionByName(updates.select(*prev.columns)), batch_id)
+        finally:
+            updates.unpersist()
 
     def add_rows(self, increments: DataFrame, value_cols: Sequence[str], batch_id: int) -> None:
         """Snapshot ``batch_id + 1``: the previous rows plus ``increments``, summed by key."""

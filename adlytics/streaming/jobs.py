@@ -151,14 +151,17 @@ def stream_poi_type_counts(
     lines = parquet_stream(spark, lines_path, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        parsed = geocode.parse_responses(batch)
-        tokens = poi.poi_type_counts(geocode.poi_explode(parsed.where("ok"))).select(
-            F.lit("token").alias("kind"), "type", "ct"
-        )
-        bad = parsed.where(~F.col("parsed")).agg(F.count(F.lit(1)).alias("ct")).select(
-            F.lit("unparsable").alias("kind"), F.lit(None).cast("string").alias("type"), "ct"
-        )
-        table.add_rows(tokens.unionByName(bad), ["ct"], batch_id)
+        parsed = geocode.parse_responses(batch).persist()
+        try:
+            tokens = poi.poi_type_counts(geocode.poi_explode(parsed.where("ok"))).select(
+                F.lit("token").alias("kind"), "type", "ct"
+            )
+            bad = parsed.where(~F.col("parsed")).agg(F.count(F.lit(1)).alias("ct")).select(
+                F.lit("unparsable").alias("kind"), F.lit(None).cast("string").alias("type"), "ct"
+            )
+            table.add_rows(tokens.unionByName(bad), ["ct"], batch_id)
+        finally:
+            parsed.unpersist()
 
     run_until_caught_up(lines, checkpoint, merge, output_mode="append")
     current = table.current()
@@ -192,7 +195,7 @@ def stream_identity_components(
         if table.already_written(batch_id):
             return
         labels = table.previous(batch_id)
-        new_edges = identity.identity_edges(batch)
+        new_edges = identity.identity_edges(batch).persist()
         touched_ids = (
             new_edges.select(F.col("src").alias("id"))
             .unionByName(new_edges.select(F.col("dst").alias("id")))
@@ -213,6 +216,7 @@ def stream_identity_components(
         )
         added = solved.join(labels, "id", "left_anti")
         table.write(relabelled.unionByName(added), batch_id)
+        new_edges.unpersist()
 
     run_until_caught_up(events, checkpoint, merge, output_mode="append")
     return table.current()
