@@ -94,8 +94,13 @@ def connected_components(
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull()
+    # Materialise the input edges once: both the rounds and the final vertex
+    # list read this copy, so the source (for example the log) is scanned once.
+    pairs = (
+        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
+        .distinct()
+        .checkpoint()
     )
     vertices = (
         pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
