@@ -43,6 +43,11 @@ def profile_store_scan(store: DataFrame) -> DataFrame:
     NULL weight adds nothing.
     """
     entries = _tag_entries(store).where(F.col("tag").isNotNull())
+    if isinstance(store.schema["tags"].dataType, T.MapType):
+        # Map keys are already unique per user: no regrouping, no shuffle.
+        return entries.select(
+            "user_id", "tag", F.coalesce(F.col("weight"), F.lit(0)).cast("bigint").alias("weight")
+        )
     return entries.groupBy("user_id", "tag").agg(
         F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint").alias("weight")
     )
@@ -64,10 +69,18 @@ def profile_store_upsert(store: DataFrame, incoming: DataFrame) -> DataFrame:
     list becomes an empty map).
     """
     incoming_users = incoming.select("user_id").distinct()
+    empty = F.create_map().cast("map<string,bigint>")
+    if isinstance(store.schema["tags"].dataType, T.MapType):
+        # A store written by this module already holds one summed weight per
+        # tag, so kept users pass through untouched; only incoming users are
+        # grouped, and the store is shuffled once, for the anti join.
+        kept = store.join(incoming_users, "user_id", "left_anti").select(
+            "user_id", F.coalesce(F.col("tags"), empty).cast("map<string,bigint>").alias("tags")
+        )
+        return kept.unionByName(_as_map(incoming.select("user_id", "tag", "weight")))
     kept_long = profile_store_scan(store).join(incoming_users, "user_id", "left_anti")
     merged = _as_map(kept_long.unionByName(incoming.select("user_id", "tag", "weight")))
     users = store.select("user_id").unionByName(incoming_users).distinct()
-    empty = F.create_map().cast("map<string,bigint>")
     return users.join(merged, "user_id", "left").select(
         "user_id", F.coalesce(F.col("tags"), empty).alias("tags")
     )
