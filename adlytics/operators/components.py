@@ -3,10 +3,16 @@
 The algorithm alternates the *large-star* and *small-star* steps of Kiveris
 et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).  Each
 step is one ``groupBy().min()`` and one join over the edge list, so no
-vertex's neighbourhood is ever collected into a list: a hub with millions
-of neighbours is just a skewed join key, which AQE splits.  Edges are kept
+vertex's neighbourhood is ever collected into a list.  Edges are kept
 oriented ``(hi, lo)`` with ``hi > lo``.
 
+Hub vertices (a placeholder device ID can touch a third of all edges) would
+send all their edges to one join task.  The per-vertex aggregate also
+counts degrees, so vertices whose degree exceeds a threshold are joined by
+broadcast instead, and only the others go through the shuffle join.  The
+threshold is at least ``2 * edges / max_hot_keys``, so at most
+``max_hot_keys`` rows are ever broadcast.
+
 The loop stops on an exact test, not a checksum: the graph is a set of
 stars centred on their minima once every ``hi`` has exactly one ``lo`` and
 no ``lo`` is itself a ``hi``.  Each round's edges are checkpointed to the
@@ -23,34 +29,50 @@ from pyspark.sql import functions as F
 from adlytics.sources.snapshots import ensure_checkpoint_dir
 
 DEFAULT_MAX_ROUNDS = 60
+DEFAULT_MAX_HOT_KEYS = 10_000
+DEFAULT_HOT_MIN_DEGREE = 100_000
 
 
 class ComponentsDidNotConverge(RuntimeError):
     pass
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _join_split_hot(rows: DataFrame, keyed: DataFrame, key: str, hot_degree: int) -> DataFrame:
+    """``rows`` joined to ``keyed`` (one row per key, with its ``deg``) on ``key``.
+
+    Keys with more than ``hot_degree`` rows are few by construction; they are
+    joined by broadcast, so a hub never becomes one oversized join task.
+    """
+    hot = F.broadcast(keyed.where(F.col("deg") > hot_degree).drop("deg"))
+    cold = keyed.where(F.col("deg") <= hot_degree).drop("deg")
+    hot_rows = rows.join(hot, key)
+    cold_rows = rows.join(hot.select(key), key, "left_anti").join(cold, key)
+    return hot_rows.unionByName(cold_rows)
+
+
+def _large_star(edges: DataFrame, hot_degree: int) -> DataFrame:
     # Every vertex links its strictly larger neighbours to its smallest
     # neighbour (itself included).
     sym = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    m = sym.groupBy("u").agg(F.min("v").alias("mv"))
-    m = m.select("u", F.least(F.col("u"), F.col("mv")).alias("m"))
+    m = sym.groupBy("u").agg(F.min("v").alias("mv"), F.count(F.lit(1)).alias("deg"))
+    m = m.select("u", F.least(F.col("u"), F.col("mv")).alias("m"), "deg")
     larger = sym.where(F.col("v") > F.col("u"))
     return (
-        larger.join(m, "u")
+        _join_split_hot(larger, m, "u", hot_degree)
         .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
         .where(F.col("hi") != F.col("lo"))
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot_degree: int) -> DataFrame:
     # Every vertex links itself and its smaller neighbours to the smallest
     # of them.
-    m = edges.groupBy("hi").agg(F.min("lo").alias("m"))
-    joined = edges.join(m, "hi")
+    m = edges.groupBy("hi").agg(F.min("lo").alias("m"), F.count(F.lit(1)).alias("deg"))
+    joined = _join_split_hot(edges, m, "hi", hot_degree)
+    m = m.drop("deg")
     linked = joined.select(F.col("lo").alias("a"), F.col("m").alias("b")).unionByName(
         m.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     )
@@ -85,6 +107,8 @@ def connected_components(
     src: str = "src",
     dst: str = "dst",
     max_rounds: int = DEFAULT_MAX_ROUNDS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    hot_min_degree: int = DEFAULT_HOT_MIN_DEGREE,
 ) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
@@ -118,7 +142,9 @@ def connected_components(
             raise ComponentsDidNotConverge(
                 f"connected components did not converge within {max_rounds} rounds"
             )
-        current = _small_star(_large_star(current)).checkpoint()
+        # At most max_hot_keys vertices can have more than this many edge ends.
+        hot_degree = max(hot_min_degree, -(-2 * current.count() // max_hot_keys))
+        current = _small_star(_large_star(current, hot_degree), hot_degree).checkpoint()
         rounds += 1
         converged = _is_star_forest(current)
     leaves = current.select(F.col("hi").alias("id"), F.col("lo").alias("component"))

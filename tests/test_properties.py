@@ -132,3 +132,12 @@ def test_hub_ids_match_brute_force(spark):
     want = {a: (len(n), events[a]) for a, n in neighbours.items() if len(n) >= 3}
     assert got == want
     assert got["ID: 00000000-0000-0000-0000-000000000000"] == (40, 40)
+
+
+def test_hub_vertices_take_the_broadcast_path(spark):
+    chain = [(f"c{i:04d}", f"c{i + 1:04d}") for i in range(120)]
+    hub = [("h", f"leaf{i:04d}") for i in range(500)] + [(f"leaf{i:04d}", "z") for i in range(0, 500, 50)]
+    edges = chain + hub + [("c0060", "h")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r["id"]: r["component"] for r in connected_components(df, hot_min_degree=3, max_hot_keys=1_000_000).collect()}
+    assert got == union_find(edges)
