@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlytics.functions.text import is_whitespace_only, not_blank, split_drop_trailing
-from adlytics.operators.lookup import sized_broadcast
+from adlytics.operators.lookup import lookup_join
 from adlytics.schema import AD_LOG_COLUMNS, ID_COLUMN_NAMES
 
 
 def unmatched_app_ids(log: DataFrame, app_dict: DataFrame) -> DataFrame:
     """``(appid, events, logged_names)`` for log app IDs the dictionary lacks."""
-    missing = log.where(F.col("appid").isNotNull()).join(
-        sized_broadcast(app_dict.select("appid")), "appid", "left_anti"
+    missing = lookup_join(
+        log.where(F.col("appid").isNotNull()),
+        app_dict.select(F.col("appid").alias("_dict_appid")),
+        "appid",
+        "_dict_appid",
+        "left_anti",
     )
     # Count per (app, name) first, then per app: one partially aggregated
     # shuffle instead of duplicating rows for a distinct count.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from adlytics.functions.ids import has_any_device_id, primary_user_id
 from adlytics.functions.text import not_blank, split_drop_trailing, utf16_length
-from adlytics.operators.lookup import sized_broadcast
+from adlytics.operators.lookup import lookup_join, sized_broadcast
 
 Tagger = Callable[[], Column]
 
@@ -131,12 +131,12 @@ def resolve_app_name(log: DataFrame, app_dict: DataFrame) -> DataFrame:
     the dictionary (even an empty name), else the logged name.
 
     The dictionary has one row per app ID, so the left join never multiplies
-    events.  It is broadcast only when a bounded count proves it small.
+    events.  It is broadcast only when a bounded count proves it small; a
+    larger dictionary is joined with hot app IDs split out (see
+    :func:`adlytics.operators.lookup.lookup_join`).
     """
-    d = sized_broadcast(
-        app_dict.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_appname"))
-    )
-    joined = log.join(d, log["appid"] == d["_dict_appid"], "left")
+    d = app_dict.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_appname"))
+    joined = lookup_join(log, d, "appid", "_dict_appid", "left")
     resolved = F.when(F.col("_dict_appid").isNotNull(), F.col("_dict_appname")).otherwise(
         F.col("appname")
     )
@@ -196,9 +196,9 @@ def tag_rows(
         ~F.col("kw") | ((length >= KEYWORD_MIN_LENGTH) & (length <= KEYWORD_MAX_LENGTH))
     )
     if stopwords is not None:
-        sw = sized_broadcast(stopwords.select(F.col("word").alias("_stopword")).distinct())
-        word = F.when(F.col("kw"), F.col("value"))
-        entries = entries.join(sw, word == sw["_stopword"], "left_anti")
+        sw = stopwords.select(F.col("word").alias("_stopword")).distinct()
+        entries = entries.withColumn("_word", F.when(F.col("kw"), F.col("value")))
+        entries = lookup_join(entries, sw, "_word", "_stopword", "left_anti")
     return entries.select(
         *key_cols,
         F.concat(F.col("prefix"), F.col("value")).alias("tag"),

@@ -141,3 +141,17 @@ def test_hub_vertices_take_the_broadcast_path(spark):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r["id"]: r["component"] for r in connected_components(df, hot_min_degree=3, max_hot_keys=1_000_000).collect()}
     assert got == union_find(edges)
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti", "left_semi"])
+def test_lookup_join_split_matches_plain_join(spark, how):
+    from adlytics.operators.lookup import lookup_join
+
+    rows = spark.createDataFrame(
+        [("hot", i) for i in range(300)] + [(f"k{i % 40}", i) for i in range(200)] + [(None, 0), ("nope", 1)],
+        "key string, n int",
+    )
+    lookup = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"v{i}") for i in range(0, 40, 2)], "lkey string, name string")
+    plain = rows.join(lookup, rows["key"] == lookup["lkey"], how)
+    split = lookup_join(rows, lookup, "key", "lkey", how, max_rows=5, hot_min_rows=50)
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
