@@ -37,12 +37,15 @@ class ComponentsDidNotConverge(RuntimeError):
     pass
 
 
-def _join_split_hot(rows: DataFrame, keyed: DataFrame, key: str, hot_degree: int) -> DataFrame:
+def _join_split_hot(rows: DataFrame, keyed: DataFrame, key: str, hot_degree: int | None) -> DataFrame:
     """``rows`` joined to ``keyed`` (one row per key, with its ``deg``) on ``key``.
 
     Keys with more than ``hot_degree`` rows are few by construction; they are
     joined by broadcast, so a hub never becomes one oversized join task.
+    ``hot_degree=None`` means no key can be that large: a plain join.
     """
+    if hot_degree is None:
+        return rows.join(keyed.drop("deg"), key)
     hot = F.broadcast(keyed.where(F.col("deg") > hot_degree).drop("deg"))
     cold = keyed.where(F.col("deg") <= hot_degree).drop("deg")
     hot_rows = rows.join(hot, key)
@@ -50,7 +53,7 @@ def _join_split_hot(rows: DataFrame, keyed: DataFrame, key: str, hot_degree: int
     return hot_rows.unionByName(cold_rows)
 
 
-def _large_star(edges: DataFrame, hot_degree: int) -> DataFrame:
+def _large_star(edges: DataFrame, hot_degree: int | None) -> DataFrame:
     # Every vertex links its strictly larger neighbours to its smallest
     # neighbour (itself included).
     sym = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
@@ -67,7 +70,7 @@ def _large_star(edges: DataFrame, hot_degree: int) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame, hot_degree: int) -> DataFrame:
+def _small_star(edges: DataFrame, hot_degree: int | None) -> DataFrame:
     # Every vertex links itself and its smaller neighbours to the smallest
     # of them.
     m = edges.groupBy("hi").agg(F.min("lo").alias("m"), F.count(F.lit(1)).alias("deg"))
@@ -83,23 +86,31 @@ def _small_star(edges: DataFrame, hot_degree: int) -> DataFrame:
     )
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    # One aggregation per vertex answers both questions: does it point to
-    # more than one smaller vertex, and is it both a leaf and a centre?
+def _star_check(edges: DataFrame) -> tuple[bool, int]:
+    """``(converged, edge count)`` from one aggregation over the edges.
+
+    Converged means the edges form stars centred on their minima: no vertex
+    points to more than one smaller vertex, and none is both a leaf and a
+    centre.
+    """
     as_leaf = edges.select(
-        F.col("hi").alias("node"), F.col("lo").alias("lo"), F.lit(True).alias("leaf"),
-        F.lit(False).alias("centre"),
+        F.col("hi").alias("node"), F.col("lo").alias("lo"), F.lit(1).alias("leaf"),
+        F.lit(0).alias("centre"),
     )
     as_centre = edges.select(
         F.col("lo").alias("node"), F.lit(None).cast(edges.schema["lo"].dataType).alias("lo"),
-        F.lit(False).alias("leaf"), F.lit(True).alias("centre"),
+        F.lit(0).alias("leaf"), F.lit(1).alias("centre"),
     )
     per_node = as_leaf.unionByName(as_centre).groupBy("node").agg(
-        F.min("lo").alias("a"), F.max("lo").alias("b"), F.max("leaf").alias("leaf"),
+        F.min("lo").alias("a"), F.max("lo").alias("b"), F.sum("leaf").alias("leaves"),
         F.max("centre").alias("centre"),
     )
-    bad = per_node.where((F.col("a") != F.col("b")) | (F.col("leaf") & F.col("centre")))
-    return bad.limit(1).count() == 0
+    bad = (F.col("a") != F.col("b")) | ((F.col("leaves") > 0) & (F.col("centre") > 0))
+    row = per_node.agg(
+        F.count_if(F.coalesce(bad, F.lit(False))).alias("bad"),
+        F.coalesce(F.sum("leaves"), F.lit(0)).alias("edges"),
+    ).collect()[0]
+    return row["bad"] == 0, int(row["edges"])
 
 
 def connected_components(
@@ -135,18 +146,21 @@ def connected_components(
         .distinct()
         .checkpoint()
     )
-    converged = _is_star_forest(current)
+    converged, n_edges = _star_check(current)
     rounds = 0
     while not converged:
         if rounds >= max_rounds:
             raise ComponentsDidNotConverge(
                 f"connected components did not converge within {max_rounds} rounds"
             )
-        # At most max_hot_keys vertices can have more than this many edge ends.
-        hot_degree = max(hot_min_degree, -(-2 * current.count() // max_hot_keys))
-        current = _small_star(_large_star(current, hot_degree), hot_degree).checkpoint()
+        # At most max_hot_keys vertices can have more than this many edge
+        # ends; when even all edge ends together stay below it, no vertex can,
+        # and the plain join is used.
+        hot_degree = max(hot_min_degree, -(-2 * n_edges // max_hot_keys))
+        split = hot_degree if 2 * n_edges > hot_degree else None
+        current = _small_star(_large_star(current, split), split).checkpoint()
         rounds += 1
-        converged = _is_star_forest(current)
+        converged, n_edges = _star_check(current)
     leaves = current.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return vertices.join(leaves, "id", "left").select(
         "id", F.coalesce(F.col("component"), F.col("id")).alias("component")
