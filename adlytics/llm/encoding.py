@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import cache
 
 import numpy as np
 
@@ -27,10 +28,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes texts with the tokenizer file ``path``; special strings count as ordinary text.
 
-    ``max_words`` bounds the words kept; beyond it the memory is emptied and filled anew.
+    ``max_words`` bounds the words kept; beyond it the longer half, which recurs least, is forgotten.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -58,6 +59,15 @@ class TextEncoder:
             out.append(np.frombuffer(joined, dtype="<u4"))
         return out
 
+    def piece_sizes(self, pieces: list[str]) -> list[int]:
+        """The number of ids of each piece of a text that was cut before single blanks."""
+        if self._rule != "kept":
+            return [len(ids) for ids in self.encode(pieces)]
+        keys = [w[1:] if w[:1] == " " and w[1:2] != " " else _FIRST + _WIDE + w for w in pieces]
+        keys = [_WIDE + k if k[:1] != _FIRST and (" " in k or _touches_blank(k)) else k for k in keys]
+        self._learn({*keys}, keep=True)
+        return [len(self._ids[k]) // 4 for k in keys]
+
     def _words(self, text: str) -> list[str]:
         if self._rule == "dropped":
             return text.replace("\n", " ").split(" ")
@@ -67,7 +77,8 @@ class TextEncoder:
 
     def _learn(self, words: set[str], keep: bool = False) -> None:
         if len(self._ids) > self._max_words and not keep:
-            self._ids.clear()
+            middle = sorted(map(len, self._ids))[len(self._ids) // 2]
+            self._ids = {w: ids for w, ids in self._ids.items() if len(w) < middle}
         new = list(words - self._ids.keys())
         if self._rule == "dropped":
             self._learn_joined(new, new, " ")
@@ -110,6 +121,12 @@ class TextEncoder:
         return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
+@cache
+def shared_encoder(path: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, so that words are learnt once."""
+    return TextEncoder(path)
+
+
 def _as_written(word: str) -> str:
     """The text that a word stands for: all but the first follow a blank."""
     if word.startswith(_FIRST):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.llm import contamination, packing, secrets, token_files
+from adlytics.llm import contamination, language, near_text, near_vectors, packing, secrets, token_counts, token_files, toxicity
 from adlytics.llm.encoding import tokenizer_path
 from adlytics.sources.snapshots import new_run_dir
 
@@ -26,6 +26,43 @@ def corpus_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(spark, path)
 
 
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; a fifth of the labels is held out to measure the model."""
+    docs, held_out = _table(spark, folder, "documents"), _fold(5) == 0
+    labels = _table(spark, folder, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document; a quarter of them is held out to measure the model."""
+    docs, held_out = _table(spark, folder, "documents"), _fold(4) == 2
+    found = language.predict_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group near-duplicate documents, alike in 80 % of their four-word shingles, and keep one of each."""
+    found = near_text.near_duplicates(_table(spark, folder, "documents"), words=4, percent=80)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings of one label with a cosine of 0.93 or more, and keep one of each."""
+    found = near_vectors.near_vectors(_table(spark, folder, "embeddings"), 0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def cleaned_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count every document's tokens before and after secrets are masked and repeated lines removed."""
+    return token_counts.count_cleaned_tokens(_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def _fold(n: int) -> Column:
+    """A fixed split of the documents into ``n`` parts."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document in training sequences of 1,024 tokens."""
     docs = _table(spark, folder, "documents")

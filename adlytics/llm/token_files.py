@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlytics.llm.encoding import TextEncoder
+from adlytics.llm.encoding import shared_encoder
 from adlytics.llm.frames import arrow_schema, id_and_text, record_batch
 from adlytics.llm.packed_ids import Shard, pack
 
@@ -35,7 +35,7 @@ def write_token_files(
     end = np.array([end_id], dtype="<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, shard = TextEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, shard = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0
         keys, held, n = [], [], 0
 
         def close() -> pa.RecordBatch:
