@@ -79,7 +79,7 @@ class TextEncoder:
         if len(self._ids) > self._max_words and not keep:
             middle = sorted(map(len, self._ids))[len(self._ids) // 2]
             self._ids = {w: ids for w, ids in self._ids.items() if len(w) < middle}
-        new = list(words - self._ids.keys())
+        new = [w for w in words if w not in self._ids]
         if self._rule == "dropped":
             self._learn_joined(new, new, " ")
             return

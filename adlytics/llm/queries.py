@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.llm import contamination, language, near_text, near_vectors, packing, secrets, token_counts, token_files, toxicity
+from adlytics.llm import contamination, language, near_text, near_vectors, packing, repeats, secrets, token_counts, token_files, toxicity
 from adlytics.llm.encoding import tokenizer_path
 from adlytics.sources.snapshots import new_run_dir
 
@@ -58,6 +58,11 @@ def cleaned_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_cleaned_tokens(_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove what repeats 50 bytes or more of an earlier document, and describe what is kept."""
+    return repeats.remove_repeats(_table(spark, folder, "documents"), length=50).drop("spans")
+
+
 def _fold(n: int) -> Column:
     """A fixed split of the documents into ``n`` parts."""
     return F.crc32(F.col("doc_id").cast("string")) % n
