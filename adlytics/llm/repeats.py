@@ -24,7 +24,7 @@ from adlytics.llm.shingles import range_hashes
 
 ANCHOR = 20
 OUT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<int>"
-_BROADCAST_ANCHORS, _BROADCAST_DOCS, _SORTED_BYTES = 8_000_000, 500_000, 4_000_000
+_BROADCAST_DOCS, _SORTED_BYTES = 500_000, 4_000_000
 
 
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,19 +55,24 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     kept whole, and rows that share an id are not compared with each other.
     """
     texts = id_and_text(docs)
-    usable = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
+    long_enough = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
+
+    # Whole copies of an earlier document go at once; only first copies are searched.
+    digests = saved(
+        long_enough.select("doc_id", F.md5("text").alias("digest"), F.octet_length("text").alias("end")), "repeats"
+    )
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    whole = saved(digests.join(firsts, "digest").where("doc_id > first").select("doc_id", F.lit(0).alias("start"), "end"), "repeats")
+    usable = long_enough.join(_small(whole.select("doc_id"), _BROADCAST_DOCS), "doc_id", "left_anti")
 
     def listed(batch: pa.RecordBatch) -> dict:
         found = [np.unique(anchors(t.encode(), length)[0]) for t in batch.column(1).to_pylist()]
         ids = np.repeat(batch.column(0).to_numpy(), [len(a) for a in found])
         return {"anchor": np.concatenate([*found, np.empty(0, np.int64)]), "doc_id": ids}
 
-    held = map_arrow(usable, listed, "anchor long, doc_id long")
-    several = held.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    shared = saved(several.select("anchor"), "repeats")
-    if shared.count() <= _BROADCAST_ANCHORS:
-        shared = F.broadcast(shared)
-    wanted = held.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    held = map_arrow(usable, listed, _HELD).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    shared = held.mapInArrow(_shared_anchors(arrow_schema(docs.sparkSession, _HELD)), _HELD)
+    wanted = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
     def cut(batch: pa.RecordBatch) -> dict:
         out: dict[str, list] = {"anchor": [], "doc_id": [], "start": [], "slice": []}
@@ -85,16 +90,40 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     ordered = slices.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     copies = ordered.mapInArrow(_later_copies(arrow_schema(docs.sparkSession, _SPANS), length), _SPANS)
     spans = saved(
-        copies.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found")), "repeats"
+        copies.unionByName(whole).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found")), "repeats"
     )
-    if spans.count() <= _BROADCAST_DOCS:
-        spans = F.broadcast(spans)
-    return map_arrow(texts.join(spans, "doc_id", "left"), _kept, OUT_SCHEMA)
+    return map_arrow(texts.join(_small(spans, _BROADCAST_DOCS), "doc_id", "left"), _kept, OUT_SCHEMA)
 
 
+_HELD = "anchor long, doc_id long"
 _SPANS = "doc_id long, start int, end int"
 
 
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, to be broadcast if it has at most ``rows`` rows; a larger one is joined by a shuffle."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
+def _shared_anchors(schema: pa.Schema):
+    """From ``(anchor, doc_id)`` in order to the rows whose anchor another document has too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last row waits for its successor, and remembers whether its predecessor matched.
+        anchor, doc = np.empty(0, np.int64), np.empty(0, np.int64)
+        matched = False
+        for batch in batches:
+            anchor = np.concatenate([anchor, batch.column(0).to_numpy()])
+            doc = np.concatenate([doc, batch.column(1).to_numpy()])
+            same = anchor[1:] == anchor[:-1]
+            use = np.append(same, False) | np.append(matched, same)
+            yield record_batch({"anchor": anchor[:-1][use[:-1]], "doc_id": doc[:-1][use[:-1]]}, schema)
+            matched, anchor, doc = bool(use[-1]), anchor[-1:], doc[-1:]
+        use = np.full(len(anchor), matched)
+        yield record_batch({"anchor": anchor[use], "doc_id": doc[use]}, schema)
+
+    return run
+
+
 def _later_copies(schema: pa.Schema, length: int):
     """From slices sorted by anchor and document to the spans that an earlier document has."""
 
