@@ -24,7 +24,7 @@ from adlytics.llm.shingles import range_hashes
 
 ANCHOR = 20
 OUT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<int>"
-_BROADCAST_DOCS, _SORTED_BYTES = 500_000, 4_000_000
+_BROADCAST_DOCS, _BROADCAST_INTS, _SORTED_BYTES = 500_000, 4_000_000, 4_000_000
 
 
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,10 +89,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     slices = map_arrow(usable.join(wanted, "doc_id"), cut, "anchor long, doc_id long, start int, slice binary", rows=256)
     ordered = slices.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     copies = ordered.mapInArrow(_later_copies(arrow_schema(docs.sparkSession, _SPANS), length), _SPANS)
-    spans = saved(
-        copies.unionByName(whole).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found")), "repeats"
-    )
-    return map_arrow(texts.join(_small(spans, _BROADCAST_DOCS), "doc_id", "left"), _kept, OUT_SCHEMA)
+    by_doc = copies.unionByName(whole).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    spans = saved(map_arrow(by_doc, _merged, "doc_id long, spans array<int>"), "repeats")
+    size = spans.agg(F.sum(F.size("spans") + 8)).first()[0] or 0
+    return map_arrow(texts.join(F.broadcast(spans) if size <= _BROADCAST_INTS else spans, "doc_id", "left"), _kept, OUT_SCHEMA)
 
 
 _HELD = "anchor long, doc_id long"
@@ -197,16 +197,22 @@ def sorted_copies(slices: list[tuple], length: int) -> list[tuple[int, int, int]
     ]
 
 
+def _merged(batch: pa.RecordBatch) -> dict:
+    """The union of each document's spans, flat and in order."""
+    out = []
+    for found in batch.column(1):
+        starts, ends = (found.values.field(k).to_numpy() for k in (0, 1))
+        order = np.argsort(starts)
+        starts, ends = starts[order], np.maximum.accumulate(ends[order])
+        new = np.append(True, starts[1:] > ends[:-1])
+        out.append(np.stack([starts[new], ends[np.append(new[1:], True)]], axis=1).reshape(-1))
+    return {"doc_id": batch.column(0), "spans": out}
+
+
 def _kept(batch: pa.RecordBatch) -> dict:
     out: dict[str, list] = {c: [] for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256", "spans")}
-    for text, found in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
-        raw, spans, at, digest = text.encode(), [], 0, hashlib.sha256()
-        if found.is_valid:
-            starts, ends = (found.values.field(k).to_numpy() for k in (0, 1))
-            order = np.argsort(starts)
-            starts, ends = starts[order], np.maximum.accumulate(ends[order])
-            new = np.append(True, starts[1:] > ends[:-1])
-            spans = np.stack([starts[new], ends[np.append(new[1:], True)]], axis=1).reshape(-1).tolist()
+    for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+        raw, spans, at, digest = text.encode(), spans or [], 0, hashlib.sha256()
         for start, end in zip(spans[::2], spans[1::2], strict=True):
             digest.update(raw[at:start])
             at = end
