@@ -1,8 +1,8 @@
 """Approximate reach and frequency reports.
 
-Distinct users are estimated with Spark's HyperLogLog++ sketch
-(``approx_count_distinct``), whose per-group state is a few kilobytes
-whatever the number of users, and merges map-side before the shuffle.
+Distinct users are estimated with Spark's HLL sketches, which stay almost exact
+for small groups, hold a few kilobytes for large ones, and merge map-side
+before the shuffle.
 """
 
 from __future__ import annotations
@@ -13,30 +13,29 @@ from pyspark.sql import functions as F
 from adlytics.operators.audits import keyword_token_counts
 from adlytics.operators.tags import resolve_app_name, with_primary_user_id
 
-# Relative standard deviation of the reach sketch; 1% keeps estimates well
-# inside a 10% tolerance.
-REACH_RSD = 0.01
+# Base-2 logarithm of the sketch size: the relative error is about 0.8%.
+SKETCH_SIZE = 14
 
 
 def _users(log: DataFrame) -> DataFrame:
     return with_primary_user_id(log).where(F.col("user_id").isNotNull())
 
 
-def approx_user_reach(users: DataFrame, key: str, rsd: float = REACH_RSD) -> DataFrame:
+def approx_user_reach(users: DataFrame, key: str, lg_size: int = SKETCH_SIZE) -> DataFrame:
     return users.groupBy(key).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("reach_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_size)).cast("double").alias("reach_estimate")
     )
 
 
-def approx_user_reach_by_app(log: DataFrame, app_dict: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
+def approx_user_reach_by_app(log: DataFrame, app_dict: DataFrame, lg_size: int = SKETCH_SIZE) -> DataFrame:
     """``(appname, reach_estimate)`` per resolved app name."""
     named = resolve_app_name(_users(log), app_dict).withColumnRenamed("appname", "logged_appname")
-    return approx_user_reach(named.withColumnRenamed("resolved_appname", "appname"), "appname", rsd)
+    return approx_user_reach(named.withColumnRenamed("resolved_appname", "appname"), "appname", lg_size)
 
 
-def approx_user_reach_by_region(log: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
+def approx_user_reach_by_region(log: DataFrame, lg_size: int = SKETCH_SIZE) -> DataFrame:
     """``(provincename, reach_estimate)`` per province."""
-    return approx_user_reach(_users(log), "provincename", rsd)
+    return approx_user_reach(_users(log), "provincename", lg_size)
 
 
 def top_keywords(log: DataFrame, k: int = 100) -> DataFrame:

@@ -64,13 +64,16 @@ def device_id_coverage(log: DataFrame) -> DataFrame:
     # from one row per distinct value.
     per_value = log.select(F.inline(pairs)).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
     usable = not_blank(F.col("v"))
-    return per_value.groupBy("column_name").agg(
+    found = per_value.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(usable, F.col("n"))), F.lit(0)).cast("bigint").alias("non_blank_rows"),
         F.count_if(usable).alias("distinct_values"),
         F.coalesce(F.sum(F.when(is_whitespace_only(F.col("v")), F.col("n"))), F.lit(0))
         .cast("bigint")
         .alias("whitespace_only_rows"),
     )
+    # An empty log still has its 15 ID columns.
+    names = log.sparkSession.createDataFrame([(c,) for c in ID_COLUMN_NAMES], "column_name string")
+    return names.join(found, "column_name", "left").fillna(0)
 
 
 def keyword_tokens(log: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from adlytics.sources import sinks
 from adlytics.sources.snapshots import new_run_dir, write_snapshot
 
 # App names kept by the folded app report by default; all others fold into 其他.
-DEFAULT_KEEP_APPS = ["爱奇艺", "腾讯新闻", "PPTV"]
+DEFAULT_KEEP_APPS = ["川青Lite", "宁岚Pro", "青外卖"]
 
 REGION_COUNT_SCHEMA = "ct bigint, provincename string, cityname string"
 

@@ -6,7 +6,7 @@ WITH app_dict AS (
   GROUP BY f[5]
 ),
 x AS (
-  SELECT CASE WHEN CASE WHEN d.appid IS NOT NULL THEN d.appname ELSE e.appname END IN ('爱奇艺', '腾讯新闻', 'PPTV') THEN CASE WHEN d.appid IS NOT NULL THEN d.appname ELSE e.appname END ELSE '其他' END AS grp,
+  SELECT CASE WHEN CASE WHEN d.appid IS NOT NULL THEN d.appname ELSE e.appname END IN ('川青Lite', '宁岚Pro', '青外卖') THEN CASE WHEN d.appid IS NOT NULL THEN d.appname ELSE e.appname END ELSE '其他' END AS grp,
          e.*, COALESCE(e.requestmode, 0) AS c_requestmode, COALESCE(e.processnode, 0) AS c_processnode, COALESCE(e.iseffective, 0) AS c_iseffective, COALESCE(e.isbilling, 0) AS c_isbilling, COALESCE(e.isbid, 0) AS c_isbid, COALESCE(e.iswin, 0) AS c_iswin, COALESCE(e.adorderid, 0) AS c_adorderid, COALESCE(e.winprice, 0.0) AS c_winprice, COALESCE(e.adpayment, 0.0) AS c_adpayment
   FROM ad_events e LEFT JOIN app_dict d ON e.appid = d.appid
 )

@@ -57,7 +57,7 @@ def stream_hourly_kpi_late(
     spark: SparkSession,
     events_path: str,
     work_dir: str | None = None,
-    lateness: str = "1 day",
+    lateness: str = "3 days",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Billed KPIs per request hour, accepting events up to ``lateness`` late.

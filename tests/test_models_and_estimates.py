@@ -15,6 +15,8 @@ def test_click_model_learns_a_planted_signal(spark):
         sid = f"s{i:05d}"
         rows.append({"sessionid": sid, "requestmode": 2, "adplatformproviderid": channel, "imei": f"d{i % 50}",
                      "requestdate": f"2024-01-01 {i % 24:02d}:00:00"})
+        if i % 9 == 0:  # impressions without a device ID are scored too
+            rows[-1].pop("imei")
         if clicked:
             rows.append({"sessionid": sid, "requestmode": 3, "adplatformproviderid": channel, "imei": f"d{i % 50}"})
     log = make_events(spark, rows)
@@ -27,6 +29,13 @@ def test_click_model_learns_a_planted_signal(spark):
     assert 0 < held < scores.count()
 
 
+def test_an_eleventh_tag_still_counts(spark):
+    rows = [(u, f"T{i}", 50 - i) for u in ("a", "b") for i in range(10)] + [("a", "X", 1)]
+    profiles = spark.createDataFrame(rows, "user_id string, tag string, weight bigint")
+    tags_of = {r["user_id"]: sorted(r["user_tags"]) for r in models._user_tag_lists(profiles).collect()}
+    assert len(tags_of["a"]) == len(tags_of["b"]) + 1
+
+
 def test_segments_separate_distinct_audiences(spark):
     rows = []
     for i in range(60):
@@ -43,7 +52,7 @@ def test_segments_separate_distinct_audiences(spark):
 
 
 def test_reach_estimates_within_ten_percent(spark, data_root):
-    d = f"{data_root}/sf0.01"
+    d = f"{data_root}/sf0.1"
     log, app_dict = inputs.ad_log(spark, d), inputs.app_dict(spark, d)
     users = tags.with_primary_user_id(log).where(F.col("user_id").isNotNull())
     exact = users.groupBy("provincename").agg(F.count_distinct("user_id").alias("n"))
@@ -51,9 +60,11 @@ def test_reach_estimates_within_ten_percent(spark, data_root):
     joined = est.join(exact, est["provincename"].eqNullSafe(exact["provincename"]), "full_outer").collect()
     assert joined and all(r["n"] is not None and r["reach_estimate"] is not None for r in joined)
     assert all(abs(r["reach_estimate"] - r["n"]) <= 0.1 * r["n"] for r in joined)
-    by_app = approx.approx_user_reach_by_app(log, app_dict).count()
-    exact_app = tags.resolve_app_name(users, app_dict).select("resolved_appname").distinct().count()
-    assert by_app == exact_app
+    by_app = {r["appname"]: r["reach_estimate"] for r in approx.approx_user_reach_by_app(log, app_dict).collect()}
+    named = tags.resolve_app_name(users, app_dict).groupBy("resolved_appname").agg(F.count_distinct("user_id").alias("n"))
+    exact_app = {r["resolved_appname"]: r["n"] for r in named.collect()}
+    assert by_app.keys() == exact_app.keys()
+    assert all(abs(by_app[a] - n) <= 0.1 * n for a, n in exact_app.items())
 
 
 def test_top_keywords_are_the_most_frequent(spark, data_root):

@@ -11,7 +11,7 @@ from adlytics.functions.text import (
     split_drop_trailing,
     utf16_length,
 )
-from adlytics.operators import graph, identity, poi, reports, tags
+from adlytics.operators import audits, graph, identity, poi, reports, tags
 from adlytics.sources import dictionaries, geocode, ingest
 from adlytics.sources import profile_store as store_ops
 from events import make_events, numbered
@@ -212,15 +212,20 @@ def test_poi_golden_case(spark):
     assert geocode.geocode_load(df).count() == 3
 
 
+def test_device_id_coverage_of_an_empty_log(spark):
+    rows = audits.device_id_coverage(make_events(spark, [{}]).limit(0)).collect()
+    assert len(rows) == 15 and {tuple(r)[1:] for r in rows} == {(0, 0, 0)}
+
+
 def test_property_graph_case(spark):
-    v = spark.createDataFrame([(2, "a", "prof"), (5, "b", "prof"), (3, "c", "student"), (7, "d", "postdoc")],
+    v = spark.createDataFrame([(11, "Ines", "postdoc"), (14, "Teo", "staff"), (20, "Mara", "postdoc"), (31, None, "Postdoc"), (40, "Ola", None)],
                               "vid bigint, name string, role string")
-    e = spark.createDataFrame([(3, 7, "x"), (5, 3, "x"), (2, 5, "x"), (5, 7, "x")], "src bigint, dst bigint, label string")
-    assert graph.property_graph_counts(v, e).collect()[0].asDict() == {"postdoc_vertices": 1, "descending_edges": 1}
-    e2 = e.unionByName(spark.createDataFrame([(9, 2, "x")], e.schema))
+    e = spark.createDataFrame([(40, 11, "pi"), (31, 20, None), (20, 20, "pi"), (11, 14, "pi"), (14, 11, "coauthor"), (14, 11, "coauthor")], "src bigint, dst bigint, label string")
+    assert graph.property_graph_counts(v, e).collect()[0].asDict() == {"postdoc_vertices": 2, "descending_edges": 4}
+    e2 = e.unionByName(spark.createDataFrame([(52, 11, "pi")], e.schema))
     built = {r["vid"]: (r["name"], r["role"]) for r in graph.graph_build(v, e2).collect()}
-    assert built[9] == ("John Doe", "Missing") and len(built) == 5
-    assert graph.graph_edge_count(e2).collect()[0]["ct"] == 2
+    assert built[52] == ("John Doe", "Missing") and len(built) == 6
+    assert graph.graph_edge_count(e2).collect()[0]["ct"] == 5
 
 
 def test_profile_store_upsert_case(spark):
