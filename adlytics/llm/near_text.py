@@ -26,7 +26,7 @@ DEPTHS = (4, 8, 16, 32, 64)
 #: Most documents of a region whose pairs are all looked at.
 REGION = 64
 #: Estimates this far below the wanted similarity are still confirmed; from SURE on they hardly ever fail.
-SLACK, SURE = 0.13, 0.9
+SLACK, SURE = 0.13, 0.95
 _BROADCAST_IDS = 5_000_000
 
 
@@ -119,15 +119,11 @@ def _near_pairs(batch: pa.RecordBatch, least: float) -> dict:
     return out
 
 
-def _spanning(rows: np.ndarray, columns: np.ndarray, alike: np.ndarray, tries: int = 3) -> list[tuple[int, int]]:
-    """Pairs that join all others, the most alike first.
-
-    Two groups count as joined after one sure pair or ``tries`` unsure ones.
-    """
+def _spanning(rows: np.ndarray, columns: np.ndarray, alike: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs to confirm, the most alike first: all but those inside a group that sure pairs join."""
     if len(rows) == 1:
         return [(int(rows[0]), int(columns[0]))]
     group: dict[int, int] = {}
-    tried: dict[tuple[int, int], int] = {}
 
     def root(x: int) -> int:
         while group.get(x, x) != x:
@@ -141,8 +137,7 @@ def _spanning(rows: np.ndarray, columns: np.ndarray, alike: np.ndarray, tries: i
         if low == high:
             continue
         out.append((i, j))
-        tried[low, high] = tried.get((low, high), 0) + 1
-        if alike[k] >= SURE or tried[low, high] >= tries:
+        if alike[k] >= SURE:
             group[high] = low
     return out
 
