@@ -17,6 +17,8 @@ import numpy as np
 
 #: Lone surrogates cannot occur in a column of text, so they mark words that need their own entry.
 _FIRST, _WIDE = "\ud800", "\ud801"
+#: How byte-level vocabularies write a blank.
+_BLANK = "\u0120"
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -31,13 +33,15 @@ class TextEncoder:
     ``max_words`` bounds the words kept; beyond it the longer half, which recurs least, is forgotten.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._rule = _blank_rule(path)
+        self._blank_first = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._blank_first[[k for token, k in self._tokenizer.get_vocab().items() if token[0] == _BLANK]] = True
         self._max_words = max_words
         self._ids: dict[str, bytes | None] = {}
 
@@ -81,41 +85,31 @@ class TextEncoder:
             self._ids = {w: ids for w, ids in self._ids.items() if len(w) < middle}
         new = [w for w in words if w not in self._ids]
         if self._rule == "dropped":
-            self._learn_joined(new, new, " ")
+            self._learn_joined(new)
             return
-        wide = [w for w in new if _WIDE in w[:2]]
+        marked = [w for w in new if w[:1] == _FIRST or w[:1] == _WIDE]
+        wide = [w for w in marked if _WIDE in w[:2] or not _touches_blank(w)]
         for word, e in zip(wide, self._batch([_as_written(w) for w in wide]), strict=True):
             self._ids[word] = np.array(e.ids, dtype="<u4").tobytes()
-        first, later = [], []
-        for word in new:
-            if _WIDE in word[:2]:
-                continue
-            if _touches_blank(word):
-                self._ids[word] = None
-            else:
-                (first if word[0] == _FIRST else later).append(word)
-        self._learn_joined(first, [w[1:] for w in first], "\n")
-        self._learn_joined(later, later, " ")
-
-    def _learn_joined(self, words: list[str], texts: list[str], blank: str, at_once: int = 4096) -> None:
-        """Encode many words as one text and give each the ids that start in it.
+        unusable = {w for w in new if not w or w.strip() != w}.union(marked)
+        self._ids.update(dict.fromkeys(unusable.difference(wide)))
+        self._learn_joined([w for w in new if w not in unusable] if unusable else new)
 
-        A space belongs to the word after it; a line break stands alone and its ids are left out.
-        """
+    def _learn_joined(self, words: list[str], at_once: int = 512) -> None:
+        """Encode many words as one text and give each the ids that start in it."""
         for k in range(0, len(words), at_once):
-            part = texts[k : k + at_once]
-            e = self._tokenizer.encode(blank + blank.join(part), add_special_tokens=False)
-            begins = np.cumsum([0, *(len(t) + 1 for t in part)])
-            ids = np.array(e.ids, dtype="<u4")
-            starts = np.array(e.offsets, dtype=np.int64).reshape(-1, 2)[:, 0]
-            if blank == "\n":
-                inside = ~np.isin(starts, begins)
-                ids, starts = ids[inside], starts[inside]
-            ends = np.searchsorted(starts, begins[1:])
-            raw, at = ids.tobytes(), 0
-            for word, end in zip(words[k : k + at_once], (4 * ends).tolist(), strict=True):
-                self._ids[word] = raw[at:end]
-                at = end
+            part = words[k : k + at_once]
+            text = " " + " ".join(part)
+            if self._rule == "kept":  # only a word's first id can begin with a blank
+                ids = np.array(self._batch([text])[0].ids, dtype="<u4")
+                bounds = np.append(np.flatnonzero(self._blank_first[ids]), len(ids))
+            else:
+                e = self._tokenizer.encode(text, add_special_tokens=False)
+                ids = np.array(e.ids, dtype="<u4")
+                starts = np.array(e.offsets, dtype=np.int64).reshape(-1, 2)[:, 0]
+                bounds = np.searchsorted(starts, np.cumsum([0, *(len(w) + 1 for w in part)]))
+            raw, bounds = ids.tobytes(), (4 * bounds).tolist()
+            self._ids.update(zip(part, map(raw.__getitem__, map(slice, bounds, bounds[1:])), strict=True))
 
     def _batch(self, texts: list[str]):
         return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
