@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regular-expression class for "whitespace": Java's own whitespace set
-# (tab, line breaks, separators) plus every Unicode space separator such as
-# U+3000 and the no-break spaces.
-WHITESPACE_CLASS = r"[\p{javaWhitespace}\p{Z}]"
+# Java regular-expression class for all but "whitespace": Java's own
+# whitespace set (tab, line breaks, separators) and every Unicode space
+# separator such as U+3000 and the no-break spaces.
 _NON_WHITESPACE = r"[^\p{javaWhitespace}\p{Z}]"
 
 

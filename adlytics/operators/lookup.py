@@ -26,8 +26,8 @@ def broadcast_max_rows(df: DataFrame) -> int:
 def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` as is.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large.
+    The check runs ``df`` until ``max_rows + 1`` rows are found; an aggregate
+    is computed as a whole for that.
     """
     limit = broadcast_max_rows(df) if max_rows is None else max_rows
     n = df.limit(limit + 1).count()

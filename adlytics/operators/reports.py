@@ -86,12 +86,16 @@ def kpi_app(
     """KPIs per resolved app name; IDs sharing a name merge.
 
     With ``keep``, names outside the list (NULL included) fold into ``其他``.
+    Events are summed by app ID and logged name first, so the dictionary
+    meets one row per app instead of every event.
     """
-    named = resolve_app_name(log, app_dict)
+    per_app = kpi_report(log, ["appid", "appname"], rules)
+    named = resolve_app_name(per_app, app_dict)
     name = F.col("resolved_appname")
     if keep is not None:
         name = F.when(name.isin(list(keep)), name).otherwise(F.lit("其他"))
-    return kpi_report(named, [name.alias("appname")], rules)
+    metrics = [F.sum(m).alias(m) for m in per_app.columns[2:]]
+    return named.groupBy(name.alias("appname")).agg(*metrics)
 
 
 def kpi_all_dimensions(log: DataFrame, rules: str = EXCLUSIVE) -> DataFrame:

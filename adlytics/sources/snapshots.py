@@ -63,11 +63,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def list_snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     """Completed snapshots under ``root`` as ``(version, path)``, oldest first."""
     fs, p = _fs(spark, root)
