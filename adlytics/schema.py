@@ -130,8 +130,3 @@ DEVICE_ID_COLUMNS: list[tuple[str, str, str]] = [
 ]
 
 ID_COLUMN_NAMES: list[str] = [c for c, _, _ in DEVICE_ID_COLUMNS]
-
-# Output layout of a tag row: the event key, the tag text and its weight.
-TAG_SCHEMA = T.StructType(
-    [T.StructField("tag", T.StringType(), True), T.StructField("weight", T.LongType(), True)]
-)
