@@ -12,20 +12,16 @@ from adlytics.schema import AD_LOG_COLUMNS, ID_COLUMN_NAMES
 
 def unmatched_app_ids(log: DataFrame, app_dict: DataFrame) -> DataFrame:
     """``(appid, events, logged_names)`` for log app IDs the dictionary lacks."""
-    missing = lookup_join(
-        log.where(F.col("appid").isNotNull()),
-        app_dict.select(F.col("appid").alias("_dict_appid")),
-        "appid",
-        "_dict_appid",
-        "left_anti",
-    )
     # Count per (app, name) first, then per app: one partially aggregated
-    # shuffle instead of duplicating rows for a distinct count.
-    per_name = missing.groupBy("appid", "appname").agg(F.count(F.lit(1)).alias("n"))
-    return per_name.groupBy("appid").agg(
+    # shuffle instead of duplicating rows for a distinct count.  The
+    # dictionary then meets one row per app.
+    per_name = log.where(F.col("appid").isNotNull()).groupBy("appid", "appname").agg(F.count(F.lit(1)).alias("n"))
+    per_app = per_name.groupBy("appid").agg(
         F.sum("n").cast("bigint").alias("events"),
         F.count("appname").alias("logged_names"),
     )
+    ids = app_dict.select(F.col("appid").alias("_dict_appid"))
+    return lookup_join(per_app, ids, "appid", "_dict_appid", "left_anti")
 
 
 def duplicate_session_audit(log: DataFrame) -> DataFrame:
