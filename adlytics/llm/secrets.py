@@ -30,10 +30,11 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "literal")
 
 #: name = value, name: value, "name": value, name := value, name => value; the value is one or more
-#: quoted literals or names joined by +, or a bare word.
+#: quoted literals or names joined by +, or a bare word.  A type may stand before the sign, as in name: type = value.
+_TYPE = r"""(?:&(?:'\w+[ \t]+)?)?+[A-Za-z_][\w.]*+(?:\[[^=\n]*?\]+|<[^=\n]*?>+)?+(?:[ \t]*\|[ \t]*[\w.]+)*+\??+"""
 _OPERAND = r"""(?:"[^"\n]*"|'[^'\n]*'|[\w./+=$@-]+)"""
 _PAIR = re.compile(
-    rf"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*({_OPERAND}(?:[ \t]*\+[ \t]*{_OPERAND})*)"""
+    rf"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::[ \t]*+({_TYPE})[ \t]*+=(?![=>])|:=|=>|=(?!=)|:(?!:))[ \t]*({_OPERAND}(?:[ \t]*\+[ \t]*{_OPERAND})*)"""
 )
 _PART = re.compile(_OPERAND)
 _NAME = re.compile(r"\$?[A-Za-z_][\w.-]*")
@@ -46,6 +47,8 @@ _SENSITIVE = {
 }
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 MIN_SCORE = 0.5
+#: Names this sensitive may hold secrets of several words.
+_STRONG = 0.9
 
 
 class Literal(NamedTuple):
@@ -73,20 +76,31 @@ def assigned_literals(text: str) -> list[tuple[Literal, float]]:
         return []
     known: dict[str, list[Literal]] = {}
     scores: dict[Literal, float] = {}
+    # Names used before they are given a value, and how sensitive what they are used for is.
+    unknown: set[Literal] = set()
+    awaited: dict[str, float] = {}
     for m in _PAIR.finditer(text):
         found: list[Literal] = []
-        for part in _PART.finditer(m[2]):
-            value, start = part[0], m.start(2) + part.start()
+        for part in _PART.finditer(m[3]):
+            value, start = part[0], m.start(3) + part.start()
             if value[0] in "\"'":
                 found.append(Literal(start + 1, start + len(value) - 1, value[1:-1]))
             elif _NAME.fullmatch(value) and value.lstrip("$") in known:
                 found += known[value.lstrip("$")]
             else:
                 found.append(Literal(start, start + len(value), value))
-        known[m[1]] = found
-        weight = sensitivity(m[1])
+                if _NAME.fullmatch(value):
+                    unknown.add(found[-1])
+        # What looks like a type can be the name itself: "settings: password = ...".
+        names = [n for n in (m[1], m[2]) if n]
+        weight = max(max(sensitivity(n), awaited.get(n, 0.0)) for n in names)
+        known |= dict.fromkeys(names, found)
         for literal in found:
-            scores[literal] = max(scores.get(literal, 0.0), weight * randomness(literal.text))
+            value = "".join(literal.text.split()) if weight >= _STRONG else literal.text
+            scores[literal] = max(scores.get(literal, 0.0), weight * randomness(value))
+            if literal in unknown:
+                name = literal.text.lstrip("$")
+                awaited[name] = max(awaited.get(name, 0.0), weight)
     return list(scores.items())
 
 
