@@ -24,7 +24,7 @@ from adlytics.llm.shingles import range_hashes
 
 ANCHOR = 20
 OUT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<int>"
-_BROADCAST_DOCS, _BROADCAST_INTS, _SORTED_BYTES = 500_000, 4_000_000, 4_000_000
+_BROADCAST_DOCS, _BROADCAST_INTS = 500_000, 4_000_000
 
 
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,12 +47,14 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return least[first], first, np.append(first[1:], n) - 1
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, sorted_bytes: int = 4_000_000) -> DataFrame:
     """Find each byte covered by a ``length``-byte string that also starts in a document with a smaller id.
 
     ``OUT_SCHEMA`` for every row; ``spans`` are the removed runs as ``[start,
     end, ...]`` in UTF-8 bytes.  A null text is empty.  Rows without an id are
     kept whole, and rows that share an id are not compared with each other.
+    An anchor with more than ``sorted_bytes`` of different text around it is
+    compared string by string, over many tasks.
     """
     texts = id_and_text(docs)
     long_enough = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
@@ -88,7 +90,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     slices = map_arrow(usable.join(wanted, "doc_id"), cut, "anchor long, doc_id long, start int, slice binary", rows=256)
     ordered = slices.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-    copies = ordered.mapInArrow(_later_copies(arrow_schema(docs.sparkSession, _SPANS), length), _SPANS)
+    compare = _later_copies(arrow_schema(docs.sparkSession, _COMPARED), length, sorted_bytes)
+    compared = saved(ordered.mapInArrow(compare, _COMPARED), "repeats")
+    copies = compared.where("slice is null").drop("slice").unionByName(_equal_strings(compared.where("slice is not null"), length))
     by_doc = copies.unionByName(whole).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     spans = saved(map_arrow(by_doc, _merged, "doc_id long, spans array<int>"), "repeats")
     size = spans.agg(F.sum(F.size("spans") + 8)).first()[0] or 0
@@ -96,7 +100,24 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
 
 _HELD = "anchor long, doc_id long"
-_SPANS = "doc_id long, start int, end int"
+_COMPARED = "doc_id long, start int, end int, slice binary"
+
+
+def _equal_strings(slices: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, start, end)`` of each string of ``length`` bytes that a smaller document has in its slices."""
+
+    def windows(batch: pa.RecordBatch) -> dict:
+        out: dict[str, list] = {"string": [], "doc_id": [], "start": []}
+        for doc, start, text in zip(*(batch.column(k).to_pylist() for k in (0, 1, 3)), strict=True):
+            n = len(text) - length + 1
+            out["string"] += [text[k : k + length] for k in range(n)]
+            out["doc_id"] += [doc] * n
+            out["start"] += range(start, start + n)
+        return out
+
+    strings = map_arrow(slices, windows, "string binary, doc_id long, start int", rows=16)
+    firsts = strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return strings.join(firsts, "string").where("doc_id > first").select("doc_id", "start", (F.col("start") + length).alias("end"))
 
 
 def _small(df: DataFrame, rows: int) -> DataFrame:
@@ -124,39 +145,53 @@ def _shared_anchors(schema: pa.Schema):
     return run
 
 
-def _later_copies(schema: pa.Schema, length: int):
-    """From slices sorted by anchor and document to the spans that an earlier document has."""
+def _later_copies(schema: pa.Schema, length: int, sorted_bytes: int):
+    """From slices sorted by anchor and document to the spans that an earlier document has.
+
+    Slices of an anchor with more than ``sorted_bytes`` of them are passed on, to be compared elsewhere.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, seen = None, {}  # slices of this anchor, each with the first document that has it
         held: list[tuple[int, int, bytes]] = []
-        size = 0
+        size = own = 0  # bytes held, and those of this anchor
         for batch in batches:
-            out: list[tuple[int, int, int]] = []
+            out: list[tuple] = []
             for mark, doc, start, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if mark != anchor:
                     if len(seen) < 2 and held:  # nothing to compare the only slice with
                         while held and held[-1][3] == anchor:
                             size -= len(held.pop()[2])
-                    if size > _SORTED_BYTES:
+                    if size > sorted_bytes:
                         out += sorted_copies(held, length)
                         held, size = [], 0
-                    anchor, seen = mark, {}
+                    anchor, seen, own = mark, {}, 0
+                if own > sorted_bytes:
+                    out.append((doc, start, start + len(text), text))
+                    continue
                 first = seen.setdefault(text, doc)
                 if first < doc:
                     out.append((doc, start, start + len(text)))
                 else:
                     held.append((doc, start, text, mark))
                     size += len(text)
+                    own += len(text)
+                    if own > sorted_bytes:
+                        seen = {}
+                        while held and held[-1][3] == anchor:
+                            doc, start, text, _ = held.pop()
+                            size -= len(text)
+                            out.append((doc, start, start + len(text), text))
             yield _spans(out, schema)
         yield _spans(sorted_copies(held, length), schema)
 
     return run
 
 
-def _spans(rows: list[tuple[int, int, int]], schema: pa.Schema) -> pa.RecordBatch:
-    doc, start, end = zip(*rows, strict=True) if rows else ((), (), ())
-    return record_batch({"doc_id": doc, "start": start, "end": end}, schema)
+def _spans(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Spans ``(doc, start, end)``, some followed by their bytes."""
+    columns = zip(*((*r, None)[:4] for r in rows), strict=True) if rows else ((),) * 4
+    return record_batch(dict(zip(("doc_id", "start", "end", "slice"), columns, strict=True)), schema)
 
 
 def sorted_copies(slices: list[tuple], length: int) -> list[tuple[int, int, int]]:
