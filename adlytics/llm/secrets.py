@@ -133,13 +133,23 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     return map_arrow(id_and_text(docs), find, f"doc_id long, spans {SPAN_SCHEMA}")
 
 
+def secret_areas(text: str) -> list[tuple[int, int]]:
+    """``(start, end)`` of the found secrets in order, overlapping spans as one."""
+    areas: list[tuple[int, int]] = []
+    for _, start, end in secret_spans(text):
+        if areas and start < areas[-1][1]:
+            areas[-1] = (areas[-1][0], max(areas[-1][1], end))
+        else:
+            areas.append((start, end))
+    return areas
+
+
 def masked(text: str, mask: str = "[secret]") -> str:
     """``text`` with every found secret replaced; overlapping spans are replaced once."""
     out, at = [], 0
-    for _, start, end in secret_spans(text):
-        if start >= at:
-            out += [text[at:start], mask]
-        at = max(at, end)
+    for start, end in secret_areas(text):
+        out += [text[at:start], mask]
+        at = end
     return "".join([*out, text[at:]])
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from adlytics.llm.encoding import TextEncoder, shared_encoder
 from adlytics.llm.frames import id_and_text, map_arrow
-from adlytics.llm.secrets import secret_spans
+from adlytics.llm.secrets import secret_areas
 
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 COUNT_SCHEMA = "doc_id long, n_tokens long, n_edits long, n_tokens_after long, n_encoded_chars long"
@@ -92,11 +92,9 @@ def cleaning_edits(text: str, mask: str = "[secret]", least: int = 20) -> list[t
         seen.add(bare)
         at += len(line)
     removed = [(a, b) for a, b, _ in edits]
-    covered = 0
-    for _, start, end in secret_spans(text):
-        if start >= covered and not any(a < end and start < b for a, b in removed):
+    for start, end in secret_areas(text):
+        if not any(a < end and start < b for a, b in removed):
             edits.append((start, end, mask))
-            covered = end
     return sorted(edits, reverse=True)
 
 
