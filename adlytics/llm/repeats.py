@@ -4,8 +4,8 @@ Every string of ``length`` bytes has one anchor: the least hash among its
 short substrings.  Equal strings have equal anchors, so strings can be
 compared anchor by anchor.  Only anchors that several documents share are
 followed up.  For these the text around the anchor is gathered, and its
-suffixes are sorted.  A suffix whose longest previous factor, found from its
-smaller neighbour in that order, reaches ``length`` bytes is a later copy.
+suffixes are sorted.  Suffixes that share ``length`` bytes are neighbours in
+that order; all but those of the smallest document are later copies.
 """
 
 from __future__ import annotations
