@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.llm import contamination, language, near_text, near_vectors, packing, repeats, secrets, token_counts, token_files, toxicity
+from adlytics.llm import (
+    contamination, filter_audit, language, long_repeats, near_text, near_vectors, packing, ranked_search, repeats,
+    secrets, token_counts, token_files, toxicity,
+)
 from adlytics.llm.encoding import tokenizer_path
 from adlytics.sources.snapshots import new_run_dir
 
@@ -100,3 +105,23 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def long_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every passage of 35 words or more that stands anywhere else too, and describe what is kept."""
+    return long_repeats.remove_long_repeats(_table(spark, folder, "documents"), window=35)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share the most telling words with each benchmark item."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=20)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL that states in plain terms what the job ``name`` returns, for checks on small data."""
+    return resources.files("adlytics.llm").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
