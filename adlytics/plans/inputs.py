@@ -45,3 +45,11 @@ def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load_table(spark, data_dir, tables.GRAPH_EDGES)
+
+
+def impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.load_table(spark, data_dir, tables.AD_IMPRESSIONS)
+
+
+def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.load_table(spark, data_dir, tables.AD_CLICKS)

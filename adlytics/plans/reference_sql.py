@@ -3,11 +3,13 @@
 Each ``sql/<job>.sql`` file is one self-contained DuckDB ``SELECT`` over
 views named after the tables (``ad_events``, ``app_dict_lines``, ...).  It
 states what the job returns in plain SQL, without regard to scale, so the
-Spark job can be compared with it on small data.
+Spark job can be compared with it on small data.  A file may name another
+job as ``@job@``, which stands for that job's rows.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -19,4 +21,5 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The reference SQL of job ``name``."""
-    return resources.files("adlytics.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files("adlytics.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"@(\w+)@", lambda job: f"({reference_sql(job[1])})", text)

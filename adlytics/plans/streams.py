@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlytics.plans import inputs
+from adlytics.sources import tables
 from adlytics.streaming import jobs
 
 
@@ -37,3 +38,10 @@ def stream_poi_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identity components maintained over the log stream."""
     return jobs.stream_identity_components(spark, jobs.log_events_path(data_dir))
+
+
+def stream_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly click rates per campaign from the streams of impressions and clicks."""
+    return jobs.stream_click_rate(
+        spark, tables.table_path(data_dir, tables.AD_IMPRESSIONS), tables.table_path(data_dir, tables.AD_CLICKS)
+    )

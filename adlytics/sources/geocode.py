@@ -40,7 +40,10 @@ def successful_responses(lines: DataFrame) -> DataFrame:
 
 
 def geocode_load(lines: DataFrame) -> DataFrame:
-    """Lines that are JSON objects with status 1, unchanged: ``(value)``."""
+    """Lines that are JSON objects with status 1, unchanged: ``(value)``.
+
+    An object that repeats a key is ambiguous and counts as unparsable.
+    """
     return successful_responses(lines).select("value")
 
 
@@ -49,21 +52,36 @@ def unparsable_lines(lines: DataFrame) -> DataFrame:
     return parse_responses(lines).where(~F.col("parsed")).select("value")
 
 
-def poi_explode(responses: DataFrame) -> DataFrame:
+#: Whatever comes before the next number, strings as a whole, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*)'
+#: A private character that marks numbers turned into strings, so that parsing leaves their digits alone.
+_MARK = "\ue000"
+
+
+def _as_written(text: Column) -> Column:
+    """``text`` with marked numbers as they were."""
+    inside = F.regexp_replace(text, f'"{_MARK}([^"]*)"', "$1")
+    return F.regexp_replace(inside, f"^{_MARK}", "")
+
+
+def poi_explode(responses: DataFrame, with_location: bool = False) -> DataFrame:
     """One row per POI object of each successful response: ``(businessarea, type)``.
 
     Accepts either raw successful lines ``(value)`` or the output of
     :func:`successful_responses`, which saves parsing the JSON twice.  Both
     fields come back as text: strings as they are, arrays and objects as
-    compact JSON, numbers as their digits, missing or null as NULL.
+    compact JSON with their keys in order, numbers digit by digit, missing or
+    null as NULL.  ``with_location`` adds the response's ``location``.
     """
     if "doc" not in responses.columns:
-        responses = responses.select(F.expr("try_parse_json(value)").alias("doc"))
-    pois = responses.select(
-        F.explode(F.expr("try_variant_get(doc, '$.regeocode.pois', 'array<variant>')")).alias("poi")
-    )
-    objects = pois.where(F.startswith(F.to_json("poi"), F.lit("{")))
-    return objects.select(
-        F.expr("try_variant_get(poi, '$.businessarea', 'string')").alias("businessarea"),
-        F.expr("try_variant_get(poi, '$.type', 'string')").alias("type"),
+        responses = responses.select("value", F.expr("try_parse_json(value)").alias("doc"))
+    marked = F.regexp_replace("value", _NEXT_NUMBER, f'$1"{_MARK}$2"')
+    elements = F.arrays_zip(
+        F.expr("try_variant_get(doc, '$.regeocode.pois', 'array<variant>')").alias("kind"),
+        F.from_json(marked, "regeocode struct<pois: array<string>>")["regeocode"]["pois"].alias("text"),
     )
+    location = F.expr("try_variant_get(doc, '$.regeocode.location', 'string')").alias("location")
+    pois = responses.select(location, F.explode(elements).alias("poi")).where(F.startswith(F.to_json("poi.kind"), F.lit("{")))
+    pois = pois.withColumn("poi", F.from_json("poi.text", "businessarea string, type string"))
+    fields = [_as_written(F.col(f"poi.{c}")).alias(c) for c in ("businessarea", "type")]
+    return pois.select(*fields, *(["location"] if with_location else []))

@@ -15,6 +15,8 @@ PROFILE_STORE = "profile_store"
 PUBLISHED_APPS = "published_apps"
 GRAPH_VERTICES = "graph_vertices"
 GRAPH_EDGES = "graph_edges"
+AD_IMPRESSIONS = "ad_impressions"
+AD_CLICKS = "ad_clicks"
 
 
 def table_path(data_dir: str, name: str) -> str:

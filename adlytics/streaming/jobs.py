@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlytics.functions.kpi import BILLED, COUNT_METRICS, METRICS, MONEY_METRICS, kpi_aggregates
+from adlytics.functions.times import hour_start, micros_of
 from adlytics.operators import identity, poi, tags
 from adlytics.operators.components import connected_components
 from adlytics.sources import geocode, tables
@@ -222,6 +223,61 @@ def stream_identity_components(
     return table.current()
 
 
+def stream_click_rate(
+    spark: SparkSession,
+    impressions_path: str,
+    clicks_path: str,
+    work_dir: str | None = None,
+    click_within_minutes: int = 60,
+    lateness: str = "30 days",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Hourly click rates per campaign from two streams: impressions and clicks.
+
+    An impression is clicked if a click comes from its own time to
+    ``click_within_minutes`` later.  The streams are joined with state on both
+    sides, so either may run ahead.  State is kept until the watermark, which
+    trails the latest time seen by ``lateness``, shows that no partner can
+    come any more; rows later than that are dropped.  Each micro-batch adds
+    its counts to the result tables.
+    """
+    base = work_dir or new_run_dir(spark, "stream_click_rate")
+    keys = ["campaign", "window_start"]
+
+    def counts(name: str) -> KeyedResultTable:
+        return KeyedResultTable(spark, f"{base}/{name}", keys, T.StructType.fromDDL("campaign string, window_start timestamp_ntz, n bigint"))
+
+    def adds_to(table: KeyedResultTable):
+        return lambda batch, n: table.add_rows(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), ["n"], n)
+
+    shown = parquet_stream(spark, impressions_path, max_files_per_trigger).select(
+        "imp_id", "campaign", hour_start(F.col("imp_time")).alias("window_start"), _instant("imp_time").alias("shown_at")
+    )
+    clicks = parquet_stream(spark, clicks_path, max_files_per_trigger).where("imp_id is not null").select(
+        F.col("imp_id").alias("clicked_id"), _instant("click_time").alias("clicked_at")
+    )
+    in_time = F.col("clicked_at").between(
+        F.col("shown_at"), F.col("shown_at") + F.make_dt_interval(mins=F.lit(click_within_minutes))
+    )
+    clicked = (
+        shown.withWatermark("shown_at", lateness)
+        .join(clicks.withWatermark("clicked_at", lateness), (F.col("imp_id") == F.col("clicked_id")) & in_time)
+        .select("imp_id", "shown_at", *keys)
+        .dropDuplicates(["imp_id", "shown_at"])
+    )
+    all_shown, all_clicked = counts("impressions"), counts("clicked")
+    run_until_caught_up(shown, f"{base}/checkpoint_impressions", adds_to(all_shown), output_mode="append")
+    run_until_caught_up(clicked, f"{base}/checkpoint_clicks", adds_to(all_clicked), output_mode="append")
+    hours = all_shown.current().withColumnRenamed("n", "impressions")
+    rate = hours.join(all_clicked.current(), keys, "left").withColumn("clicked_impressions", F.coalesce("n", F.lit(0).cast("bigint")))
+    return rate.select(*keys, "impressions", "clicked_impressions", (F.col("clicked_impressions") / F.col("impressions")).alias("ctr"))
+
+
+def _instant(time: str):
+    """A time without zone as the instant it would be in UTC: watermarks need instants."""
+    return F.timestamp_micros(micros_of(F.col(time)))
+
+
 def log_events_path(data_dir: str) -> str:
     return tables.table_path(data_dir, tables.AD_EVENTS)
 

@@ -19,6 +19,8 @@ TABLES = [
     "published_apps",
     "graph_vertices",
     "graph_edges",
+    "ad_impressions",
+    "ad_clicks",
 ]
 
 
