@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adlytics.functions.ids import all_device_ids
 from adlytics.operators.components import DEFAULT_MAX_ROUNDS, connected_components
+from adlytics.operators.lookup import sized_broadcast
 from adlytics.operators.tags import event_tags
 
 
@@ -139,15 +140,19 @@ def identity_hub_ids(log: DataFrame, min_neighbours: int = 50) -> DataFrame:
     )
 
 
-def profile_preview(merged: DataFrame, n: int = 20, components: DataFrame | None = None) -> DataFrame:
-    """Every row of the ``n`` components with the smallest labels.
+def profile_preview(
+    log: DataFrame, app_dict: DataFrame, stopwords: DataFrame, components: DataFrame, n: int = 20
+) -> DataFrame:
+    """Whole merged profiles of the ``n`` components with the smallest labels.
 
-    The labels are picked with a top-``n`` (no global sort), from the
-    ``(id, component)`` table when given (every component label appears
-    there, and it is far smaller than the merged profiles), and the bounded
-    list of ``n`` labels is broadcast into a semi join, so whole profiles
-    come back and none is cut short.
+    The labels come from the ``(id, component)`` table, by a top-``n`` without
+    a global sort.  Only events of their members are tagged: all IDs of an
+    event share a component, so its first ID tells.
     """
-    source = components if components is not None else merged
-    labels = source.select("component").distinct().orderBy("component").limit(n)
-    return merged.join(F.broadcast(labels), "component", "left_semi")
+    labels = components.select("component").distinct().orderBy("component").limit(n)
+    members = components.join(F.broadcast(labels), "component", "left_semi").checkpoint()
+    first = F.get(all_device_ids(), F.lit(0))
+    theirs = log.withColumn("_first", first).join(
+        sized_broadcast(members.select(F.col("id").alias("_first"))), "_first", "left_semi"
+    )
+    return unified_profiles(identity_vertices(theirs.drop("_first"), app_dict, stopwords), members)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from adlytics.operators import audits
 from adlytics.operators.tags import resolve_app_name
 from adlytics.plans import inputs
-from adlytics.sources import dictionaries, ingest, sinks, tables
-from adlytics.sources.snapshots import new_run_dir
+from adlytics.sources import dictionaries, ingest, tables
+from adlytics.sources.snapshots import new_run_dir, read_latest, write_snapshot
 
 
 def ad_log_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,13 +27,14 @@ def ingest_ad_log_to_parquet(
     """Ingest a folder of raw text log files into a Parquet table and return it.
 
     With ``json_path`` the typed log is also exported as JSON lines, read
-    from the written Parquet table so the text is parsed only once.
+    from the written Parquet table so the text is parsed only once.  Each run
+    writes a new version under either path; ``snapshots.read_latest`` reads
+    the newest, so a rerun replaces the table for its readers.
     """
-    lines = spark.read.text(lines_path)
-    sinks.sink_parquet(ingest.ingest_ad_log(lines), out_path)
-    typed = spark.read.parquet(out_path)
+    write_snapshot(ingest.ingest_ad_log(spark.read.text(lines_path)), out_path)
+    typed = read_latest(spark, out_path)
     if json_path:
-        sinks.sink_json(typed, json_path)
+        write_snapshot(typed, json_path, fmt="json")
     return typed
 
 

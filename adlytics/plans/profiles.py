@@ -118,9 +118,7 @@ def identity_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Whole merged profiles of the ``n`` smallest component labels."""
     log, app_dict, stop = inputs.ad_log(spark, data_dir), inputs.app_dict(spark, data_dir), inputs.stopwords(spark, data_dir)
-    components = identity.identity_components(log)
-    merged = identity.unified_profiles(identity.identity_vertices(log, app_dict, stop), components)
-    return identity.profile_preview(merged, n, components)
+    return identity.profile_preview(log, app_dict, stop, identity.identity_components(log), n)
 
 
 def identity_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from adlytics.functions.kpi import BILLED, EXCLUSIVE
 from adlytics.operators import reports as R
 from adlytics.plans import inputs
 from adlytics.sources import sinks
-from adlytics.sources.snapshots import new_run_dir, write_snapshot
+from adlytics.sources.snapshots import new_run_dir, read_latest, write_snapshot
 
 # App names kept by the folded app report by default; all others fold into 其他.
 DEFAULT_KEEP_APPS = ["川青Lite", "宁岚Pro", "青外卖"]
@@ -142,11 +142,14 @@ def region_count_partitioned_export(
 
 
 def region_count_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Region counts written as ``(count,province,city)`` text lines, read back."""
+    """Region counts written as ``(count,province,city)`` text lines, read back.
+
+    As with the other exports, a rerun into ``out_dir`` replaces the newest version.
+    """
     counts = R.region_counts(inputs.ad_log(spark, data_dir))
-    path = out_dir or new_run_dir(spark, "region_count_text_export")
-    sinks.sink_text(sinks.region_count_lines(counts), path)
-    return spark.read.text(path)
+    root = out_dir or new_run_dir(spark, "region_count_text_export")
+    write_snapshot(sinks.region_count_lines(counts), root, fmt="text")
+    return read_latest(spark, root, "text")
 
 
 def region_count_jdbc_overwrite(

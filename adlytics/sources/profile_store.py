@@ -66,23 +66,22 @@ def profile_store_upsert(store: DataFrame, incoming: DataFrame) -> DataFrame:
     ``incoming`` is long form ``(user_id, tag, weight)`` with one row per
     user and tag.  An incoming user's map holds exactly its incoming tags;
     every other stored user keeps its tags, summed per distinct tag (a NULL
-    list becomes an empty map).
+    list becomes an empty map).  One full outer join merges the two, so each
+    side is computed once.
     """
-    incoming_users = incoming.select("user_id").distinct()
-    empty = F.create_map().cast("map<string,bigint>")
     if isinstance(store.schema["tags"].dataType, T.MapType):
-        # A store written by this module already holds one summed weight per
-        # tag, so kept users pass through untouched; only incoming users are
-        # grouped, and the store is shuffled once, for the anti join.
-        kept = store.join(incoming_users, "user_id", "left_anti").select(
-            "user_id", F.coalesce(F.col("tags"), empty).cast("map<string,bigint>").alias("tags")
+        # A store written by this module already holds one summed weight per tag.
+        stored = store.select("user_id", F.col("tags").alias("stored"))
+    else:
+        entries = store.select("user_id", F.explode_outer("tags").alias("entry")).groupBy("user_id", "entry.tag").agg(
+            F.coalesce(F.sum("entry.weight"), F.lit(0)).cast("bigint").alias("weight")
         )
-        return kept.unionByName(_as_map(incoming.select("user_id", "tag", "weight")))
-    kept_long = profile_store_scan(store).join(incoming_users, "user_id", "left_anti")
-    merged = _as_map(kept_long.unionByName(incoming.select("user_id", "tag", "weight")))
-    users = store.select("user_id").unionByName(incoming_users).distinct()
-    return users.join(merged, "user_id", "left").select(
-        "user_id", F.coalesce(F.col("tags"), empty).alias("tags")
+        # collect_list skips NULLs, so a user without tags keeps an empty map.
+        entry = F.when(F.col("tag").isNotNull(), F.struct("tag", "weight"))
+        stored = entries.groupBy("user_id").agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("stored"))
+    empty = F.create_map().cast("map<string,bigint>")
+    return stored.join(_as_map(incoming), "user_id", "full_outer").select(
+        "user_id", F.coalesce("tags", "stored", empty).alias("tags")
     )
 
 

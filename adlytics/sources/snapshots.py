@@ -122,3 +122,15 @@ def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet", schema=N
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def read_latest(spark: SparkSession, root: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    """The newest complete output under ``root``, as written by :func:`write_snapshot`.
+
+    A job that runs again writes a new version beside the old one, and
+    readers who come through here see it replaced.
+    """
+    found = latest_snapshot(spark, root)
+    if found is None:
+        raise FileNotFoundError(f"no complete output under {root}")
+    return read_snapshot(spark, found[1], fmt, schema)

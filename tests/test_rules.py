@@ -1,5 +1,7 @@
 """Small hand-worked cases for the exact rules of each job."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -251,18 +253,59 @@ def test_dictionary_last_line_wins(spark):
     assert sorted(r["word"] for r in sw) == ["", "The", "news ", "the"]
 
 
-def test_raw_text_to_parquet_and_json(spark, scratch):
+def test_raw_text_to_parquet_and_json_again_and_again(spark, scratch):
     from adlytics.plans.ingest import ingest_ad_log_to_parquet
+    from adlytics.sources.snapshots import read_latest
 
     fields = ["1"] * 85
     fields[0] = "s1"
     lines = [",".join(fields), ",".join(fields[:84]), ",".join(fields) + ",extra\r"]
-    src = f"{scratch}/raw"
-    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.text(src)
-    typed = ingest_ad_log_to_parquet(spark, src, f"{scratch}/typed", json_path=f"{scratch}/json")
-    assert typed.count() == 2
-    back = spark.read.schema(typed.schema).json(f"{scratch}/json")
-    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, typed.collect()))
+    with pytest.raises(FileNotFoundError):
+        read_latest(spark, f"{scratch}/typed")
+    for rerun, count in ((0, 2), (1, 4)):
+        src = f"{scratch}/raw{rerun}"
+        spark.createDataFrame([(v,) for v in lines * (rerun + 1)], "value string").coalesce(1).write.text(src)
+        typed = ingest_ad_log_to_parquet(spark, src, f"{scratch}/typed", json_path=f"{scratch}/json")
+        assert typed.count() == count
+        back = read_latest(spark, f"{scratch}/json", "json", typed.schema)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, typed.collect()))
+        assert read_latest(spark, f"{scratch}/typed").count() == count
+
+
+def test_region_exports_are_replaced_by_a_rerun(spark, data_root, scratch):
+    from adlytics.plans import reports
+    from adlytics.sources.snapshots import read_latest
+
+    for dataset in ("sf0.001", "odd"):
+        text = reports.region_count_text_export(spark, f"{data_root}/{dataset}", f"{scratch}/text")
+        rows = reports.region_count_partitioned_export(spark, f"{data_root}/{dataset}", f"{scratch}/folders")
+        assert read_latest(spark, f"{scratch}/text", "text").count() == text.count()
+        again = read_latest(spark, f"{scratch}/folders", "json", reports.REGION_COUNT_SCHEMA)
+        assert sorted(map(repr, again.select(rows.columns).collect())) == sorted(map(repr, rows.collect()))
+
+
+def test_upsert_reads_the_log_once(spark, data_root):
+    from adlytics.plans import inputs, profiles
+
+    folder = f"{data_root}/sf0.001"
+    plan = store_ops.profile_store_upsert(inputs.profile_store(spark, folder), profiles.user_profiles(spark, folder))
+    files = plan._jdf.queryExecution().executedPlan().toString()
+    assert files.count("keywords") > 0 and len(re.findall(r"FileScan parquet \[.*keywords", files)) == 1
+
+
+def test_poi_fields_keep_key_order_and_digits(spark):
+    made_up = '{"status": "1", "regeocode": {"location": "1.50,-2", "pois": [7, "{}", null, {"type": 1e3, "businessarea": {"b": 1.50, "a": [-0, "x 1.0, 2"]}}, '
+    made_up += '{"businessarea": "3.10 \\"4\\"", "type": []}, {"type": null}]}}'
+    rows = geocode.poi_explode(spark.createDataFrame([(made_up,)], "value string"), with_location=True)
+    assert sorted(map(tuple, rows.collect()), key=repr) == [
+        ('3.10 "4"', "[]", "1.50,-2"), ('{"b":1.50,"a":[-0,"x 1.0, 2"]}', "1e3", "1.50,-2"), (None, None, "1.50,-2"),
+    ]
+
+
+def test_a_response_that_repeats_a_key_is_set_aside(spark):
+    lines = spark.createDataFrame([('{"status":1,"status":0}',), ('{"status":1}',)], "value string")
+    assert [r["value"] for r in geocode.geocode_load(lines).collect()] == ['{"status":1}']
+    assert [r["value"] for r in geocode.unparsable_lines(lines).collect()] == ['{"status":1,"status":0}']
 
 
 def test_raw_dictionary_files_keep_line_order(spark, scratch):
