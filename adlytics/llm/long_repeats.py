@@ -30,7 +30,7 @@ OUT_SCHEMA = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 #: Windows looked at together; bounds memory, whatever the length of a text.
 _WINDOWS = 1 << 17
 #: Larger tables are joined by a shuffle.
-_BROADCAST_ROWS, _BROADCAST_INTS = 2_000_000, 4_000_000
+_BROADCAST_ROWS, _BROADCAST_INTS = 2_000_000, 16_000_000
 _GROUPS = "row long, name long, around long, first int, last int"
 _MARKED = "row long, spans array<int>, open array<int>"
 _COMPARED = "name long, row long, start int, end int"
