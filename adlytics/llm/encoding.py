@@ -11,10 +11,11 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import cache
 
 import numpy as np
 
+from adlytics.llm.frames import kept
+
 #: Lone surrogates cannot occur in a column of text, so they mark words that need their own entry.
 _FIRST, _WIDE = "\ud800", "\ud801"
 #: How byte-level vocabularies write a blank.
@@ -115,10 +116,9 @@ class TextEncoder:
         return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
-@cache
 def shared_encoder(path: str) -> TextEncoder:
     """One encoder for all tasks of a Python worker, so that words are learnt once."""
-    return TextEncoder(path)
+    return kept(path, lambda: TextEncoder(path))
 
 
 def _as_written(word: str) -> str:

@@ -22,6 +22,23 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: What a Python worker keeps between tasks: one model or encoder at a time.
+_KEPT: dict = {}
+
+
+def kept(key, make: Callable):
+    """What ``make`` returns for ``key``, made once per Python worker; what was kept for another key goes."""
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
+def forget_kept() -> None:
+    """Free what earlier operators kept in this Python worker."""
+    _KEPT.clear()
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the two columns the operators read, as ``doc_id`` and ``text``; a null text is empty."""
     return docs.select(

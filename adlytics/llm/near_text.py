@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlytics.llm.frames import id_and_text, map_arrow, saved
+from adlytics.llm.frames import forget_kept, id_and_text, map_arrow, saved
 from adlytics.llm.shingles import shingle_sets, signatures, words_in_line
 from adlytics.operators.components import connected_components
 
@@ -72,6 +72,7 @@ _SIGNED = "doc_id long, n_shingles long, words_key binary, signature binary"
 
 
 def _signed(batch: pa.RecordBatch, words: int) -> dict:
+    forget_kept()
     lines = [words_in_line(t) for t in batch.column(1).to_pylist()]
     hashes, bounds = shingle_sets(lines, words)
     return {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cache
+import hashlib
 
 import numpy as np
 
@@ -16,20 +16,34 @@ def words_in_line(text: str) -> bytes:
     return b" ".join(text.encode().translate(_LOWER).split())
 
 
-@cache
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up = np.full(n, _PRIME, np.uint64)
-    down = np.full(n, pow(_PRIME, -1, 2**64), np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+#: Bytes hashed at once, and powers up and down for that many: memory does not grow with a text.
+_BLOCK = 1 << 18
+_UP, _DOWN = (
+    np.multiply.accumulate(np.append(np.uint64(1), np.full(_BLOCK, base, np.uint64)))
+    for base in (_PRIME, pow(_PRIME, -1, 2**64))
+)
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte ranges: equal bytes give equal hashes wherever they stand."""
-    up, down = _powers(1 << max(len(data), 1 << 20).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * up[: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * down[starts])
+    """64-bit hashes of the byte ranges, in order of ``starts``: equal bytes give equal hashes wherever they stand."""
+    out = np.empty(len(starts), np.uint64)
+    longest = _BLOCK // 2
+    for k in np.flatnonzero(ends - starts > longest):
+        out[k] = int.from_bytes(hashlib.blake2b(data[starts[k] : ends[k]], digest_size=8).digest(), "little")
+    short = np.flatnonzero(ends - starts <= longest)
+    if len(short) < len(starts):
+        out[short] = range_hashes(data, starts[short], ends[short])
+        return out
+    at = 0
+    while at < len(starts):
+        upto = int(np.searchsorted(starts, starts[at] + longest, "right"))
+        a, b = starts[at:upto] - starts[at], ends[at:upto] - starts[at]
+        block = data[starts[at] : starts[at] + b.max()]
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum(_VALUES[block] * _UP[: len(block)], out=sums[1:])
+        out[at:upto] = mixed((sums[b] - sums[a]) * _DOWN[a])
+        at = upto
+    return out
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlytics.llm.frames import id_and_text, map_arrow
+from adlytics.llm.frames import id_and_text, kept, map_arrow
 
 _WORD = re.compile(r"[^\W\d_]{4,}")
 #: Letters of the two openings of a word that are compared, and the number of gains told apart.
@@ -76,7 +76,7 @@ class ToxicityModel(NamedTuple):
 class Scorer:
     """Scores texts with a model; remembers up to ``max_windows`` windows."""
 
-    def __init__(self, model: ToxicityModel, max_windows: int = 1_000_000):
+    def __init__(self, model: ToxicityModel, max_windows: int = 500_000):
         self._model, self._max_windows, self._known = model, max_windows, {}
         self._lengths = [_compressor(d) for d in (model.ordinary, model.toxic)]
 
@@ -173,14 +173,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared, key = docs.sparkSession.sparkContext.broadcast(tuple(model)), uuid.uuid4().hex
 
     def score(batch: pa.RecordBatch) -> dict:
-        if key not in _SCORERS:
-            _SCORERS.clear()
-            _SCORERS[key] = Scorer(ToxicityModel(*shared.value))
-        scores = [_SCORERS[key].score(t) for t in batch.column(1).to_pylist()]
-        return {"doc_id": batch.column(0), "score": scores}
+        scorer = kept(key, lambda: Scorer(ToxicityModel(*shared.value)))
+        return {"doc_id": batch.column(0), "score": [scorer.score(t) for t in batch.column(1).to_pylist()]}
 
     return map_arrow(id_and_text(docs), score, "doc_id long, score double")
-
-
-#: The scorer in use, kept between the tasks of a Python worker with the words it has learnt.
-_SCORERS: dict[str, Scorer] = {}

@@ -5,18 +5,11 @@ Equal words get equal names in every task, so nothing has to be looked up.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 
-from adlytics.llm.shingles import mixed
+from adlytics.llm.shingles import mixed, range_hashes
 
-#: Bytes hashed at once: bounds memory, whatever the length of a text.
-_BLOCK = 1 << 18
-_BASE = 0x9E3779B97F4A7C15
-_UP = np.multiply.accumulate(np.append(np.uint64(1), np.full(_BLOCK, _BASE, np.uint64)))
-_DOWN = np.multiply.accumulate(np.append(np.uint64(1), np.full(_BLOCK, pow(_BASE, -1, 2**64), np.uint64)))
-_VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_names(line: bytes) -> np.ndarray:
@@ -25,28 +18,12 @@ def word_names(line: bytes) -> np.ndarray:
         return np.empty(0, np.uint64)
     data = np.frombuffer(line, np.uint8)
     blanks = np.flatnonzero(data == 32)
-    starts, ends = np.append(0, blanks + 1), np.append(blanks, len(data))
-    names, at = np.empty(len(starts), np.uint64), 0
-    while at < len(starts):
-        head = starts[at]
-        upto = int(np.searchsorted(ends, head + _BLOCK, "right"))
-        if upto <= at:  # a word longer than a block
-            digest = hashlib.blake2b(line[head : ends[at]], digest_size=8).digest()
-            names[at] = int.from_bytes(digest, "little")
-            at += 1
-            continue
-        block = data[head : ends[upto - 1]]
-        sums = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(_VALUES[block] * _UP[: len(block)], out=sums[1:])
-        a, b = starts[at:upto] - head, ends[at:upto] - head
-        names[at:upto] = mixed((sums[b] - sums[a]) * _DOWN[a])
-        at = upto
-    return names
+    return range_hashes(data, np.append(0, blanks + 1), np.append(blanks, len(data)))
 
 
 def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The name of what ``left`` and ``right`` name, one after the other."""
-    return mixed(left * np.uint64(_BASE) + (right ^ (right >> np.uint64(29))))
+    return mixed(left * _BASE + (right ^ (right >> np.uint64(29))))
 
 
 def window_names(words: np.ndarray, window: int) -> np.ndarray:

@@ -15,7 +15,8 @@ from adlytics.llm import queries
 from adlytics.llm.filter_audit import audit_filters
 from adlytics.llm.long_repeats import remove_long_repeats, window_symbols
 from adlytics.llm.ranked_search import rank_documents
-from adlytics.llm.word_names import _BLOCK, window_names, word_names
+from adlytics.llm.shingles import range_hashes
+from adlytics.llm.word_names import window_names, word_names
 from compare import diff, spark_rows
 
 WORDS = [a + b for a in "amber copper lantern meadow quiet river stone violet".split() for b in ("", "s", "ed", "ing")]
@@ -33,8 +34,8 @@ def odd_texts():
     return [
         prose(2, 60), prose(2, 60), prose(2, 60).replace(" ", " \t\n"), None, "", " \n ", "one", prose(3, 12), prose(3, 12),
         prose(4, 9) + " " + shared + " " + prose(5, 30), shared, prose(6, 5) + " " + shared, prose(7, 80) + " " + shared[:-1],
-        "ha " * 13, "ha " * 12, "Ha " * 40, "buy now " * 40, "now buy " * 9, prose(8, 20_000, WORDS[:6]), "x" * (_BLOCK + 7),
-        "x" * (_BLOCK + 7) + " " + prose(9, 30), prose(10, 11), " ".join(["漢字"] * 30), *[prose(11, 15) + f" n{k} " + prose(12, 15) for k in range(40)],
+        "ha " * 13, "ha " * 12, "Ha " * 40, "buy now " * 40, "now buy " * 9, prose(8, 20_000, WORDS[:6]), "x" * (300_000 + 7),
+        "x" * (300_000 + 7) + " " + prose(9, 30), prose(10, 11), " ".join(["漢字"] * 30), *[prose(11, 15) + f" n{k} " + prose(12, 15) for k in range(40)],
     ]
 
 
@@ -70,6 +71,17 @@ def test_window_symbols_do_not_depend_on_the_neighbourhood():
     assert len(found) == 1
 
 
+def test_hashes_of_ranges_do_not_depend_on_their_place():
+    part = np.frombuffer(prose(22, 40_000).encode(), np.uint8)
+    data = np.concatenate([part, part[:7], part])
+    starts = np.sort(np.random.default_rng(1).integers(0, len(part) - 1, 500))
+    for length in (1, 50, 140_000):
+        ends = np.minimum(starts + length, len(part))
+        hashes = range_hashes(data, starts, ends)
+        assert (hashes == range_hashes(data, starts + len(part) + 7, ends + len(part) + 7)).all()
+        assert len({*hashes.tolist()}) == len({part[a:b].tobytes() for a, b in zip(starts, ends)})
+
+
 def test_names_of_windows_tell_different_words_apart():
     words = prose(21, 3000, WORDS[:4]).split()
     names = window_names(word_names(" ".join(words).encode()), 7)
