@@ -21,6 +21,9 @@ TABLES = [
     "graph_edges",
     "ad_impressions",
     "ad_clicks",
+    "documents",
+    "labels",
+    "benchmark",
 ]
 
 
