@@ -29,15 +29,25 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 #: In the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "literal")
 
-#: name = value, name: value, "name": value, name := value, name => value; the value is one or more
-#: quoted literals or names joined by +, or a bare word.  A type may stand before the sign, as in name: type = value.
-_TYPE = r"""(?:&(?:'\w+[ \t]+)?)?+[A-Za-z_][\w.]*+(?:\[[^=\n]*?\]+|<[^=\n]*?>+)?+(?:[ \t]*\|[ \t]*[\w.]+)*+\??+"""
-_OPERAND = r"""(?:"[^"\n]*"|'[^'\n]*'|[\w./+=$@-]+)"""
+#: name = value, name: value, "name": value, table["name"] = value, name := value, name => value; the value is one or
+#: more quoted literals or names joined by +, or a bare word.  A type may stand before the sign, as in name: type = value;
+#: inside its brackets a single colon ends it, so that no part of a line is read again for every name before it.
+_INSIDE = r"(?:[^=\n:]|::)*?"
+_TYPE = rf"""(?:&(?:'\w+[ \t]+)?)?+[A-Za-z_][\w.]*+(?:\[{_INSIDE}\]+|<{_INSIDE}>+)?+(?:[ \t]*\|[ \t]*[\w.]+)*+\??+"""
+_QUOTED = (
+    r"""(?:[rbfuRBFU]{1,2}(?=["'`]))?+(?:\"{3}(?:[^"\\]|\\[\s\S]|"(?!""))*+"{3}|'{3}(?:[^'\\]|\\[\s\S]|'(?!''))*+'{3}"""
+    r"""|"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|`[^`\n]*+`)"""
+)
+_OPERAND = rf"""(?:{_QUOTED}|[\w./+=$@-]+)"""
 _PAIR = re.compile(
-    rf"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::[ \t]*+({_TYPE})[ \t]*+=(?![=>])|:=|=>|=(?!=)|:(?!:))[ \t]*({_OPERAND}(?:[ \t]*\+[ \t]*{_OPERAND})*)"""
+    rf"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?\]?[ \t]*+(?::[ \t]*+({_TYPE})[ \t]*+=(?![=>])|:=|=>|=(?!=)|:(?!:))[ \t]*({_OPERAND}(?:[ \t]*\+[ \t]*{_OPERAND})*)"""
 )
 _PART = re.compile(_OPERAND)
+_OPENING = re.compile(r"""[rbfuRBFU]{0,2}(\"{3}|'{3}|["'`])""")
 _NAME = re.compile(r"\$?[A-Za-z_][\w.-]*")
+#: Pairs such as key="password" value="..." name the second literal by the first.
+_TITLES, _TITLED = {"key", "name", "id"}, "value"
+_BETWEEN = re.compile(r"[\s,]*")
 
 #: How strongly a word in a name says that its value is secret.
 _SENSITIVE = {
@@ -47,6 +57,8 @@ _SENSITIVE = {
 }
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 MIN_SCORE = 0.5
+#: Names that end so say where a secret is or what it is called, not what it is.
+_HARMLESS = {"url", "uri", "endpoint", "host", "path", "file", "name", "type"}
 #: Names this sensitive may hold secrets of several words.
 _STRONG = 0.9
 
@@ -79,12 +91,14 @@ def assigned_literals(text: str) -> list[tuple[Literal, float]]:
     # Names used before they are given a value, and how sensitive what they are used for is.
     unknown: set[Literal] = set()
     awaited: dict[str, float] = {}
+    title, title_end = "", 0
     for m in _PAIR.finditer(text):
         found: list[Literal] = []
         for part in _PART.finditer(m[3]):
             value, start = part[0], m.start(3) + part.start()
-            if value[0] in "\"'":
-                found.append(Literal(start + 1, start + len(value) - 1, value[1:-1]))
+            if opening := _OPENING.match(value):
+                first, last = opening.end(), len(value) - len(opening[1])
+                found.append(Literal(start + first, start + last, value[first:last]))
             elif _NAME.fullmatch(value) and value.lstrip("$") in known:
                 found += known[value.lstrip("$")]
             else:
@@ -93,6 +107,9 @@ def assigned_literals(text: str) -> list[tuple[Literal, float]]:
                     unknown.add(found[-1])
         # What looks like a type can be the name itself: "settings: password = ...".
         names = [n for n in (m[1], m[2]) if n]
+        if title and m[1].lower() == _TITLED and _BETWEEN.fullmatch(text, title_end, m.start()):
+            names.append(title)
+        title, title_end = found[0].text if found and m[1].lower() in _TITLES else "", m.end()
         weight = max(max(sensitivity(n), awaited.get(n, 0.0)) for n in names)
         known |= dict.fromkeys(names, found)
         for literal in found:
@@ -107,6 +124,8 @@ def assigned_literals(text: str) -> list[tuple[Literal, float]]:
 def sensitivity(name: str) -> float:
     """0 to 1: how sensitive a name's words are, alone or two together (``api_key``)."""
     words = [w.lower() for w in _WORD.findall(name)]
+    if words and words[-1] in _HARMLESS:
+        return 0.0
     joined = [a + b for a, b in zip(words, words[1:])]
     return max((_SENSITIVE.get(w, 0.0) for w in words + joined), default=0.0)
 
