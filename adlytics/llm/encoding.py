@@ -3,7 +3,8 @@
 The public tokenizers first cut a text into small pieces and then merge
 inside each piece.  A blank between two other characters is always such a
 cut, so each blank-separated word can be encoded once and its ids joined.
-The result equals encoding the whole text.
+The result equals encoding the whole text.  Texts that hold one of the
+tokenizer's added tokens, such as an end mark, are encoded whole.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts with the tokenizer file ``path``; special strings count as ordinary text.
+    """Encodes texts with the tokenizer file ``path``; its special strings get their special ids.
 
     ``max_words`` bounds the words kept; beyond it the longer half, which recurs least, is forgotten.
     """
@@ -39,7 +40,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._rule = _blank_rule(path)
         self._blank_first = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._blank_first[[k for token, k in self._tokenizer.get_vocab().items() if token[0] == _BLANK]] = True
@@ -50,10 +51,14 @@ class TextEncoder:
         """The ids of each text, as unsigned 32-bit integers."""
         if self._rule is None:
             return [np.array(e.ids, dtype="<u4") for e in self._batch(texts)]
-        words = [self._words(t) for t in texts]
+        whole = [any(a in t for a in self._added) for t in texts]
+        words = [[] if as_one else self._words(t) for t, as_one in zip(texts, whole, strict=True)]
         self._learn(set().union(*words))
         out = []
-        for text, parts in zip(texts, words, strict=True):
+        for text, parts, as_one in zip(texts, words, whole, strict=True):
+            if as_one:
+                out.append(np.array(self._batch([text])[0].ids, dtype="<u4"))
+                continue
             try:
                 joined = b"".join(map(self._ids.__getitem__, parts))
             except TypeError:  # a run of blanks: cut only where a single blank stands alone
