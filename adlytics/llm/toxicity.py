@@ -1,11 +1,13 @@
-"""Toxic documents, by how well two zstandard dictionaries compress their words.
-
-One dictionary is trained on ordinary text, the other on what sets toxic text
-apart.  The windows compared are the openings of words, with every letter
-widened to four bytes: a match of one letter is then long enough to count, and
-the compressed length grows with the number of pieces an opening must be put
-together from.  An opening that ordinary text spells in many pieces and toxic
-text in one belongs to a toxic word, whatever its ending.
+"""Toxic documents, by how well two kinds of zstandard dictionaries compress them.
+
+One dictionary is filled from ordinary text, the other with what toxic text
+says far more often.  The windows compared are runs of a few letters that
+together cover every word of a text.  Each letter is widened to four bytes: a
+match of one letter is then long enough to count, and the compressed length
+grows with the number of pieces a window must be put together from.  A text is
+toxic if too large a share of its windows gets shorter with the toxic
+dictionary; the shares that count are calibrated on texts that the dictionary
+did not see.
 """
 
 from __future__ import annotations
@@ -13,112 +15,130 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections import Counter
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlytics.llm.frames import id_and_text, kept, map_arrow
 
-_WORD = re.compile(r"[^\W\d_]{4,}")
-#: Letters of the two openings of a word that are compared, and the number of gains told apart.
-_OPENINGS, _GAINS = (5, 8), 16
-_LETTERS: dict[str, bytes] = {}
+_WORD = re.compile(r"[^\W\d_]+")
+#: Letters of a window, and of the step to the next window of the same word.
+_SIZE, _STEP = 6, 3
+#: Bytes saved that are told apart, and those from which shares of windows are taken.
+_GAINS, _LEVELS = 8, [1, 2, 3, 5, 7]
+#: A window is typical of toxic text if it is surely this many times as frequent there.
+_TIMES = 5.0
 
 
 class ToxicityModel(NamedTuple):
-    """Both dictionaries, what each gain is worth, and the logistic scale of their sum."""
+    """For each half of the learning texts an ordinary and a toxic dictionary, and the weights of the shares."""
 
-    ordinary: bytes
-    toxic: bytes
-    worth: np.ndarray
-    scale: np.ndarray
+    halves: tuple[tuple[bytes, bytes], ...]
+    weights: np.ndarray
 
     @classmethod
     def fit(
-        cls, toxic: list[str], ordinary: list[str], toxic_share: float, max_words: int = 60_000
+        cls, toxic: list[str], ordinary: list[str], toxic_share: float, max_windows: int = 60_000
     ) -> ToxicityModel:
-        """Train on all texts; gains are valued on halves that their dictionaries did not see."""
-        found, y = [], []
-        for k in (0, 1):
-            scorer = Scorer(cls._trained(toxic[k::2], ordinary[k::2], max_words))
-            found += [scorer.gains(t) for t in toxic[1 - k :: 2] + ordinary[1 - k :: 2]]
-            y += [1] * len(toxic[1 - k :: 2]) + [0] * len(ordinary[1 - k :: 2])
-        found, y = np.array(found).reshape(-1, 2 * _GAINS), np.array(y, dtype=int)
-        # How much more often toxic texts reach a gain or a higher one; a gain is never worth less than a smaller one.
-        often = [
-            np.cumsum(found[y == c].reshape(-1, 2, _GAINS).sum(axis=0)[:, ::-1], axis=1)[:, ::-1] for c in (0, 1)
+        """Fill dictionaries from each half of the texts and calibrate them on the other."""
+        places: dict[str, int] = {}
+        texts = [
+            np.unique([places.setdefault(w, len(places)) for w in windows(t)], return_counts=True)
+            for t in toxic + ordinary
         ]
-        windows = [max(found[y == c].sum(), 1) for c in (0, 1)]
-        worth = np.log((often[1] + 0.5) / windows[1]) - np.log((often[0] + 0.5) / windows[0])
-        worth[:, 0] = 0
-        worth = np.maximum.accumulate(worth.clip(0), axis=1).reshape(-1)
-        share = np.array([1 - toxic_share, toxic_share]) / np.bincount(y, minlength=2).clip(1)
-        x = _evidence(found, worth)
-        return cls._trained(toxic, ordinary, max_words)._replace(
-            worth=worth, scale=_logistic(x, y, share[y] * len(y))
-        )
-
-    @classmethod
-    def _trained(cls, toxic: list[str], ordinary: list[str], max_words: int) -> ToxicityModel:
-        bad, good = (Counter(w for t in texts for w in _windows(t)) for texts in (toxic, ordinary))
-        least = max(2, len(toxic) // 100)
-        apart = [w for w, n in bad.most_common() if n >= least and 20 * good[w] * len(toxic) < n * len(ordinary)]
-        # The most frequent come last, where a dictionary is searched first.
-        contents = ([w for w, _ in good.most_common(max_words)], apart[:max_words])
-        return cls(*(b"".join(map(_wide, c[::-1])) for c in contents), np.zeros(2 * _GAINS), np.zeros(3))
+        texts = [(ids.astype(np.int64), n) for ids, n in texts]
+        y = np.repeat([1, 0], [len(toxic), len(ordinary)])
+        half = np.concatenate([np.arange(len(toxic)) % 2, np.arange(len(ordinary)) % 2])
+        names, halves = list(places), []
+        x = np.zeros((len(texts), len(_LEVELS) + 2))
+        for k in (0, 1):
+            learnt = [[texts[i] for i in np.flatnonzero((half == k) & (y == c))] for c in (0, 1)]
+            halves.append(_dictionaries(names, learnt, max_windows))
+            lengths = [_compressor(d) for d in halves[k]]
+            gains = np.array([_gain(lengths, w) for w in names], dtype=np.int64)
+            for i in np.flatnonzero(half != k):
+                ids, n = texts[i]
+                x[i] = _shares(np.bincount(gains[ids], weights=n, minlength=_GAINS))
+        importance = np.array([1 - toxic_share, toxic_share]) / np.bincount(y, minlength=2).clip(1)
+        return cls(tuple(halves), _logistic(x, y, importance[y] * len(y)))
 
 
 class Scorer:
-    """Scores texts with a model; remembers up to ``max_windows`` windows."""
+    """Scores texts with a model; remembers up to ``max_windows`` different windows."""
 
-    def __init__(self, model: ToxicityModel, max_windows: int = 500_000):
-        self._model, self._max_windows, self._known = model, max_windows, {}
-        self._lengths = [_compressor(d) for d in (model.ordinary, model.toxic)]
+    def __init__(self, model: ToxicityModel, max_windows: int = 400_000):
+        self._weights, self._max_windows = model.weights, max_windows
+        self._lengths = [[_compressor(d) for d in half] for half in model.halves]
+        self._known: dict[str, int] = {}
 
     def score(self, text: str) -> float:
         """0 to 1: how likely ``text`` is toxic."""
-        at = float(_evidence(self.gains(text)[None, :], self._model.worth)[0] @ self._model.scale)
-        return float(1 / (1 + np.exp(-np.clip(at, -30, 30))))
-
-    def gains(self, text: str) -> np.ndarray:
-        """How many different windows of each size save how many bytes."""
         if len(self._known) > self._max_windows:
             self._known.clear()
         known = self._known
-        found = [known[w] if w in known else known.setdefault(w, self._gain(w)) for w in _windows(text)]
-        return np.bincount(np.array(found, dtype=int), minlength=2 * _GAINS)
+        found = [known[w] if w in known else known.setdefault(w, self._gains(w)) for w in windows(text)]
+        both = np.bincount(np.array(found, dtype=np.int64), minlength=_GAINS**2).reshape(_GAINS, _GAINS)
+        at = (_shares(both.sum(axis=1)) + _shares(both.sum(axis=0))) @ self._weights / 2
+        return float(1 / (1 + np.exp(-np.clip(at, -30, 30))))
 
-    def _gain(self, window: str) -> int:
-        wide = _wide(window)
-        ordinary, toxic = (len(compress(wide)) for compress in self._lengths)
-        return min(max(ordinary - toxic, 0), _GAINS - 1) + _GAINS * (len(window) > _OPENINGS[0])
+    def _gains(self, window: str) -> int:
+        first, second = (_gain(lengths, window) for lengths in self._lengths)
+        return first * _GAINS + second
 
 
-def _evidence(gains: np.ndarray, worth: np.ndarray, most: int = 4) -> np.ndarray:
-    """For each text 1, the sum of its ``most`` worthiest windows, and the logarithm of its windows."""
-    order = np.argsort(-worth, kind="stable")
-    taken = np.minimum(np.cumsum(gains[:, order], axis=1), most)
-    best = np.diff(taken, axis=1, prepend=0) @ worth[order]
-    return np.stack([np.ones(len(gains)), best, np.log1p(gains.sum(axis=1))], axis=1)
+def windows(text: str) -> list[str]:
+    """Overlapping runs of letters that cover every word, repeats included; blanks mark where words begin and end."""
+    out = []
+    for word in _WORD.findall(text.lower()):
+        word = f" {word} "
+        out += [word[i : i + _SIZE] for i in range(0, max(len(word) - _STEP, 1), _STEP)]
+    return out
+
+
+def _dictionaries(names: list[str], learnt: list[list], max_windows: int) -> tuple[bytes, bytes]:
+    """The ordinary and the toxic dictionary; ``learnt`` holds the windows and counts of both classes' texts."""
+    often, texts = np.zeros((2, len(names))), np.zeros((2, len(names)))
+    for c in (0, 1):
+        for ids, n in learnt[c]:
+            often[c, ids] += n
+            texts[c, ids] += 1
+    rate = (often + [[1], [0]]) / often.sum(axis=1, keepdims=True).clip(1)
+    with np.errstate(divide="ignore"):
+        # Windows of few texts may be frequent by chance: two standard errors are taken off.
+        times = np.log(rate[1] / rate[0]) - 2 * np.sqrt(1 / texts[1] + 1 / (texts[0] + 1))
+    typical = (texts[1] >= 3) & (times >= np.log(_TIMES))
+    apart = [i for i in np.argsort(times, kind="stable") if typical[i]]
+    rest = [i for i in np.argsort(often[0], kind="stable") if often[0, i] and not typical[i]]
+    # The last come first in a search, so they are the most telling and the most frequent.
+    return tuple(b"".join(_wide(names[i]) for i in part[-max_windows:]) for part in (rest, apart))
+
+
+def _gain(lengths: list, window: str) -> int:
+    wide = _wide(window)
+    ordinary, toxic = (len(compress(wide)) for compress in lengths)
+    return min(max(ordinary - toxic, 0), _GAINS - 1)
+
+
+def _shares(gains: np.ndarray) -> np.ndarray:
+    """What the calibration weighs: 1, the shares of windows that save so many bytes, and the length."""
+    total = gains.sum() + 50
+    reached = np.cumsum(gains[::-1])[::-1][_LEVELS]
+    return np.array([1.0, *np.sqrt(100 * reached / total), np.log(total)])
 
 
-def _windows(text: str) -> set[str]:
-    words = {*_WORD.findall(text.lower())}
-    return {w[:n] for n in _OPENINGS for w in words}
+def _wide(window: str) -> bytes:
+    # Letters that open a word are other letters than those inside one.
+    return b"".join([_letter(c, window[0] == " ") for c in window])
 
 
-def _wide(window: str) -> bytes:
-    out = []
-    for c in f" {window}" if len(window) in _OPENINGS else f" {window} ":
-        if c not in _LETTERS:
-            _LETTERS[c] = hashlib.blake2b(c.encode(), digest_size=4).digest()
-        out.append(_LETTERS[c])
-    return b"".join(out)
+@lru_cache(10_000)
+def _letter(letter: str, opens: bool) -> bytes:
+    return hashlib.blake2b(f"{letter}{opens}".encode(), digest_size=4).digest()
 
 
 def _compressor(content: bytes):
@@ -146,10 +166,8 @@ def _logistic(x: np.ndarray, y: np.ndarray, importance: np.ndarray, ridge: float
     return w
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, per_class: int = 2000, max_chars: int = 20_000
-) -> ToxicityModel:
-    """Fit on at most ``per_class`` labelled documents of each class and ``max_chars`` of each text.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> ToxicityModel:
+    """Fit on the whole texts of at most ``per_class`` labelled documents of each class.
 
     ``labels`` holds ``(doc_id, toxic)``; nulls are not used.  The choice
     follows a hash of ``doc_id``, so it is the same in every run.  Without
@@ -159,10 +177,12 @@ def fit_toxicity(
         "doc_id", F.col("toxic").cast("int").alias("toxic")
     )
     total, bad = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class)
-    texts = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
-    rows = texts.select("toxic", F.substring("text", 1, max_chars).alias("text"), "place").collect()
+    place = F.xxhash64("doc_id").alias("place")
+    chosen = [
+        known.where(F.col("toxic") == c).select("*", place).orderBy("place", "doc_id").limit(per_class)
+        for c in (1, 0)
+    ]
+    rows = id_and_text(docs).join(F.broadcast(reduce(DataFrame.union, chosen)), "doc_id").collect()
     rows.sort(key=lambda r: (r["place"], r["text"]))
     by_class = [[r["text"] for r in rows if r["toxic"] == c] for c in (1, 0)]
     return ToxicityModel.fit(*by_class, toxic_share=(bad + 1) / (total + 2))
