@@ -36,10 +36,14 @@ _TIMES = 5.0
 
 
 class ToxicityModel(NamedTuple):
-    """For each half of the learning texts an ordinary and a toxic dictionary, and the weights of the shares."""
+    """For each half of the learning texts an ordinary and a toxic dictionary, and the weights of the shares.
+
+    ``known`` holds what the windows of the learning texts save, so that no task compresses them again.
+    """
 
     halves: tuple[tuple[bytes, bytes], ...]
     weights: np.ndarray
+    known: dict[str, int]
 
     @classmethod
     def fit(
@@ -55,31 +59,32 @@ class ToxicityModel(NamedTuple):
         y = np.repeat([1, 0], [len(toxic), len(ordinary)])
         half = np.concatenate([np.arange(len(toxic)) % 2, np.arange(len(ordinary)) % 2])
         names, halves = list(places), []
-        x = np.zeros((len(texts), len(_LEVELS) + 2))
+        x, saved = np.zeros((len(texts), len(_LEVELS) + 2)), np.zeros(len(names), dtype=np.int64)
         for k in (0, 1):
             learnt = [[texts[i] for i in np.flatnonzero((half == k) & (y == c))] for c in (0, 1)]
             halves.append(_dictionaries(names, learnt, max_windows))
             lengths = [_compressor(d) for d in halves[k]]
             gains = np.array([_gain(lengths, w) for w in names], dtype=np.int64)
+            saved = saved * _GAINS + gains
             for i in np.flatnonzero(half != k):
                 ids, n = texts[i]
                 x[i] = _shares(np.bincount(gains[ids], weights=n, minlength=_GAINS))
         importance = np.array([1 - toxic_share, toxic_share]) / np.bincount(y, minlength=2).clip(1)
-        return cls(tuple(halves), _logistic(x, y, importance[y] * len(y)))
+        return cls(tuple(halves), _logistic(x, y, importance[y] * len(y)), dict(zip(names, saved.tolist(), strict=True)))
 
 
 class Scorer:
-    """Scores texts with a model; remembers up to ``max_windows`` different windows."""
+    """Scores texts with a model; remembers up to ``max_windows`` windows beside those that the model knows."""
 
     def __init__(self, model: ToxicityModel, max_windows: int = 400_000):
         self._weights, self._max_windows = model.weights, max_windows
         self._lengths = [[_compressor(d) for d in half] for half in model.halves]
-        self._known: dict[str, int] = {}
+        self._learnt, self._known = model.known, dict(model.known)
 
     def score(self, text: str) -> float:
         """0 to 1: how likely ``text`` is toxic."""
-        if len(self._known) > self._max_windows:
-            self._known.clear()
+        if len(self._known) > len(self._learnt) + self._max_windows:
+            self._known = dict(self._learnt)
         known = self._known
         found = [known[w] if w in known else known.setdefault(w, self._gains(w)) for w in windows(text)]
         both = np.bincount(np.array(found, dtype=np.int64), minlength=_GAINS**2).reshape(_GAINS, _GAINS)
