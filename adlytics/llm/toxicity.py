@@ -29,6 +29,8 @@ from adlytics.llm.frames import id_and_text, kept, map_arrow
 _WORD = re.compile(r"[^\W\d_]+")
 #: Letters of a window, and of the step to the next window of the same word.
 _SIZE, _STEP = 6, 3
+#: Words with more letters are not remembered.
+_LONG = 40
 #: Bytes saved that are told apart, and those from which shares of windows are taken.
 _GAINS, _LEVELS = 8, [1, 2, 3, 5, 7]
 #: A window is typical of toxic text if it is surely this many times as frequent there.
@@ -74,35 +76,48 @@ class ToxicityModel(NamedTuple):
 
 
 class Scorer:
-    """Scores texts with a model; remembers up to ``max_windows`` windows beside those that the model knows."""
+    """Scores texts with a model; remembers what the windows of up to ``max_words`` words save."""
 
-    def __init__(self, model: ToxicityModel, max_windows: int = 400_000):
-        self._weights, self._max_windows = model.weights, max_windows
+    def __init__(self, model: ToxicityModel, max_words: int = 400_000):
+        self._weights, self._max_words = model.weights, max_words
         self._lengths = [[_compressor(d) for d in half] for half in model.halves]
-        self._learnt, self._known = model.known, dict(model.known)
+        self._learnt, self._windows = model.known, {}
+        self._words: dict[str, bytes] = {}
 
     def score(self, text: str) -> float:
         """0 to 1: how likely ``text`` is toxic."""
-        if len(self._known) > len(self._learnt) + self._max_windows:
-            self._known = dict(self._learnt)
-        known = self._known
-        found = [known[w] if w in known else known.setdefault(w, self._gains(w)) for w in windows(text)]
-        both = np.bincount(np.array(found, dtype=np.int64), minlength=_GAINS**2).reshape(_GAINS, _GAINS)
+        if len(self._words) > self._max_words:
+            self._words, self._windows = {}, {}
+        known = self._words
+        found = b"".join([known[w] if w in known else self._gains(w) for w in _WORD.findall(text.lower())])
+        both = np.bincount(np.frombuffer(found, np.uint8), minlength=_GAINS**2).reshape(_GAINS, _GAINS)
         at = (_shares(both.sum(axis=1)) + _shares(both.sum(axis=0))) @ self._weights / 2
         return float(1 / (1 + np.exp(-np.clip(at, -30, 30))))
 
-    def _gains(self, window: str) -> int:
-        first, second = (_gain(lengths, window) for lengths in self._lengths)
-        return first * _GAINS + second
+    def _gains(self, word: str) -> bytes:
+        """What each window of ``word`` saves with both halves' dictionaries, one byte a window."""
+        if len(word) > _LONG:  # hardly ever recurs
+            return bytes(map(self._gain, _word_windows(word)))
+        return self._words.setdefault(word, bytes([self._gain(w) for w in _word_windows(word)]))
+
+    def _gain(self, window: str) -> int:
+        saved = self._learnt.get(window, self._windows.get(window))
+        if saved is None:
+            first, second = (_gain(lengths, window) for lengths in self._lengths)
+            saved = first * _GAINS + second
+            if len(self._windows) < self._max_words:
+                self._windows[window] = saved
+        return saved
 
 
 def windows(text: str) -> list[str]:
     """Overlapping runs of letters that cover every word, repeats included; blanks mark where words begin and end."""
-    out = []
-    for word in _WORD.findall(text.lower()):
-        word = f" {word} "
-        out += [word[i : i + _SIZE] for i in range(0, max(len(word) - _STEP, 1), _STEP)]
-    return out
+    return [w for word in _WORD.findall(text.lower()) for w in _word_windows(word)]
+
+
+def _word_windows(word: str) -> list[str]:
+    word = f" {word} "
+    return [word[i : i + _SIZE] for i in range(0, max(len(word) - _STEP, 1), _STEP)]
 
 
 def _dictionaries(names: list[str], learnt: list[list], max_windows: int) -> tuple[bytes, bytes]:
