@@ -12,6 +12,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
+import unicodedata
+from functools import lru_cache
 
 import numpy as np
 
@@ -44,6 +47,10 @@ class TextEncoder:
         self._rule = _blank_rule(path)
         self._blank_first = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._blank_first[[k for token, k in self._tokenizer.get_vocab().items() if token[0] == _BLANK]] = True
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._closes = np.zeros(len(self._blank_first), bool)
+        if suffix:
+            self._closes[[k for token, k in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self._max_words = max_words
         self._ids: dict[str, bytes | None] = {}
 
@@ -91,7 +98,7 @@ class TextEncoder:
             self._ids = {w: ids for w, ids in self._ids.items() if len(w) < middle}
         new = [w for w in words if w not in self._ids]
         if self._rule == "dropped":
-            self._learn_joined(new)
+            self._learn_joined(self._learn_lettered(new) if self._closes.any() else new)
             return
         marked = [w for w in new if w[:1] == _FIRST or w[:1] == _WIDE]
         wide = [w for w in marked if _WIDE in w[:2] or not _touches_blank(w)]
@@ -101,6 +108,35 @@ class TextEncoder:
         self._ids.update(dict.fromkeys(unusable.difference(wide)))
         self._learn_joined([w for w in new if w not in unusable] if unusable else new)
 
+    def _learn_lettered(self, words: list[str]) -> list[str]:
+        """Learn the words that are letters with or without punctuation behind them; returns the others.
+
+        Letters and punctuation are always cut apart, so each is encoded once, whatever it stands with.
+        """
+        parts, others = {}, []
+        for word in words:
+            letters = word.rstrip(string.punctuation)
+            if letters.isascii() and letters.isalpha():
+                parts[word] = letters.lower(), word[len(letters) :]
+            elif letters.isalpha() and _stays_letter(letters[-1]):
+                parts[word] = letters, word[len(letters) :]
+            else:
+                others.append(word)
+        self._learn_joined([w for w in {tail for _, tail in parts.values()} if w not in self._ids])
+        new = [w for w in {letters for letters, _ in parts.values()} if w not in self._ids]
+        for k in range(0, len(new), 512):
+            part = new[k : k + 512]
+            ids = np.array(self._batch([" ".join(part)])[0].ids, dtype="<u4")
+            ends = np.flatnonzero(self._closes[ids]) + 1
+            if len(ends) != len(part):  # normalising took a letter apart
+                self._learn_joined(part)
+                continue
+            raw, ends = ids.tobytes(), (4 * ends).tolist()
+            self._ids.update(zip(part, map(raw.__getitem__, map(slice, [0, *ends], ends)), strict=False))
+        known = self._ids
+        known.update({word: known[letters] + known[tail] for word, (letters, tail) in parts.items()})
+        return others
+
     def _learn_joined(self, words: list[str], at_once: int = 512) -> None:
         """Encode many words as one text and give each the ids that start in it."""
         for k in range(0, len(words), at_once):
@@ -126,6 +162,12 @@ def shared_encoder(path: str) -> TextEncoder:
     return kept(path, lambda: TextEncoder(path))
 
 
+@lru_cache(10_000)
+def _stays_letter(letter: str) -> bool:
+    """Whether no mark comes off ``letter`` in normalising; punctuation would join that mark."""
+    return unicodedata.normalize("NFC", letter).lower().isalpha()
+
+
 def _as_written(word: str) -> str:
     """The text that a word stands for: all but the first follow a blank."""
     if word.startswith(_FIRST):
