@@ -160,6 +160,27 @@ def test_lookalikes_keep_ties_and_ignore_the_scale_of_a_profile(spark):
     assert [(r["user_id"], round(r["score"], 9)) for r in got] == [("far", 0.8)]
 
 
+@pytest.mark.parametrize("cells", [1, 40, 1 << 20])
+def test_lookalike_scores_do_not_depend_on_how_many_tags_are_common(spark, cells):
+    rnd = random.Random(5)
+    weights = {f"u{k}": {f"t{int(rnd.paretovariate(0.7)) % 40}": rnd.randrange(1, 9) for _ in range(rnd.randrange(1, 12))} for k in range(80)}
+    chosen = {(f"c{k % 4}", f"u{rnd.randrange(80)}") for k in range(20)}
+    unit = {u: {t: w / sum(x * x for x in tags.values()) ** 0.5 for t, w in tags.items()} for u, tags in weights.items()}
+    want = {}
+    for campaign in {c for c, _ in chosen}:
+        total = Counter()
+        for u in (u for c, u in chosen if c == campaign):
+            total.update(unit[u])
+        length = sum(x * x for x in total.values()) ** 0.5
+        scores = {u: sum(x * total[t] for t, x in tags.items()) / length for u, tags in unit.items() if (campaign, u) not in chosen}
+        least = sorted(scores.values(), reverse=True)[4]
+        want |= {(campaign, u): pytest.approx(x) for u, x in scores.items() if x > 0 and x > least - lookalike.TIE}
+    profiles = spark.createDataFrame([(u, t, w) for u, tags in weights.items() for t, w in tags.items()], "user_id string, tag string, weight long")
+    seeds = spark.createDataFrame(sorted(chosen), "campaign string, user_id string")
+    got = lookalike.lookalike_audience(profiles, seeds, n=5, table_cells=cells).collect()
+    assert {(r["campaign"], r["user_id"]): r["score"] for r in got} == want and len(got) == len(want)
+
+
 def test_nearest_areas_across_the_meridian_at_the_poles_and_with_ties(spark):
     rnd = random.Random(4)
     spots = [(180.0, 0.1), (-180.0, 0.1), (179.95, -0.02), (10.0, 90.0), (-170.0, 89.95), (5.0, -89.99), (0.0, 1.0)]
