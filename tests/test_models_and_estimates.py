@@ -51,6 +51,20 @@ def test_segments_separate_distinct_audiences(spark):
     assert len(set(seg.values())) == 3
 
 
+def test_segments_compute_the_profiles_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def tag(k):
+        made.add(1)
+        return f"T{k % 7}"
+
+    profiles = spark.range(100).select(
+        F.concat(F.lit("u"), F.col("id") % 30).alias("user_id"), F.udf(tag)("id").alias("tag"), F.lit(1).cast("bigint").alias("weight")
+    )
+    assert len(models.audience_segments(profiles, k=2).collect()) == 30
+    assert made.value == 100
+
+
 def test_reach_estimates_within_ten_percent(spark, data_root):
     d = f"{data_root}/sf0.1"
     log, app_dict = inputs.ad_log(spark, d), inputs.app_dict(spark, d)
