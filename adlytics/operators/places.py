@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlytics.functions.text import not_blank
-from adlytics.operators.lookup import sized_broadcast
 from adlytics.sources.snapshots import ensure_checkpoint_dir
 
 EARTH_KM = 6371.0
@@ -43,11 +42,23 @@ def distance_km(a: str, b: str) -> Column:
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
-def _cube(p: str, side: float) -> list[Column]:
-    """The cube of ``side`` km that holds the point."""
+def _axes(p: str) -> list[Column]:
+    """Where the point lies in the globe: km from its centre along three axes."""
     lon, lat = F.radians(f"{p}.lon"), F.radians(f"{p}.lat")
-    axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return [F.floor(axis * (EARTH_KM / side)) for axis in axes]
+    return [axis * EARTH_KM for axis in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+
+
+def _in_cubes(points: DataFrame, km: float) -> DataFrame:
+    """Each point with the cube ``(x, y, z)`` that holds it, for a search within ``km``."""
+    return points.select("point", *(F.floor(a / (2 * km)).alias(x) for a, x in zip(_axes("point"), "xyz", strict=True)))
+
+
+def _near_cubes(places: DataFrame, km: float) -> DataFrame:
+    """Each place in all eight cubes that may hold a point within ``km``: cubes are twice as wide, so two along each axis."""
+    spread = places.select("place", *(F.floor((a - km) / (2 * km)).alias(x) for a, x in zip(_axes("place"), "xyz", strict=True)))
+    for axis in "xyz":
+        spread = spread.withColumn(axis, F.explode(F.array(F.col(axis), F.col(axis) + 1)))
+    return spread
 
 
 def nearest_areas(points: DataFrame, places: DataFrame, max_km: float = 20.0, first_km: float = 1.25, step: float = 4.0) -> DataFrame:
@@ -71,16 +82,24 @@ def nearest_areas(points: DataFrame, places: DataFrame, max_km: float = 20.0, fi
 
 
 def _within(points: DataFrame, places: DataFrame, km: float) -> DataFrame:
-    """The areas of each point's nearest place within ``km``, and of places that tie with it."""
-    side = km * 1.000001 + TIE_KM  # leaves room for rounding
-    beside = F.array(*(F.lit(k) for k in (-1, 0, 1)))
-    spread = places.select("place", "area", *(c.alias(x) for c, x in zip(_cube("place", side), "xyz", strict=True)))
-    for axis in "xyz":
-        spread = spread.withColumn("by", F.explode(beside)).withColumn(axis, F.col(axis) + F.col("by")).drop("by")
-    cubes = points.select("point", *(c.alias(x) for c, x in zip(_cube("point", side), "xyz", strict=True)))
-    met = cubes.join(sized_broadcast(spread), ["x", "y", "z"]).withColumn("km", distance_km("point", "place")).where(F.col("km") <= km + TIE_KM)
-    met = met.withColumn("least", F.min("km").over(Window.partitionBy("point")))
-    return met.where((F.col("least") <= km) & (F.col("km") <= F.col("least") + TIE_KM)).select("point", "area")
+    """The areas of each point's nearest place within ``km``, and of places that tie with it.
+
+    Pairs of points and places are many where places lie close together.  So
+    they are only streamed, first for the least distance of each point and then
+    for the places at that distance, and never shuffled or sorted.
+    """
+    reach = km * 1.000001 + 2 * TIE_KM  # leaves room for rounding
+    spots = _near_cubes(places.select("place").distinct(), reach)
+    cubes = _in_cubes(points, reach).join(spots, ["x", "y", "z"]).where(_km_north() <= reach)
+    least = cubes.groupBy("x", "y", "z", "point").agg(F.min(distance_km("point", "place")).alias("least")).where(F.col("least") <= km)
+    limit = F.col("least") + TIE_KM
+    nearest = least.join(spots, ["x", "y", "z"]).where((_km_north() <= limit + TIE_KM) & (distance_km("point", "place") <= limit))
+    return nearest.select("point", "place").join(places, "place").select("point", "area")
+
+
+def _km_north() -> Column:
+    """How far place and point are apart from north to south: a quick lower bound of their distance."""
+    return F.abs(F.radians(F.col("point.lat") - F.col("place.lat"))) * EARTH_KM
 
 
 def business_area_tags(log: DataFrame, places: DataFrame, max_km: float = 20.0) -> DataFrame:

@@ -207,6 +207,18 @@ def test_nearest_areas_across_the_meridian_at_the_poles_and_with_ties(spark):
     assert got == want and max(map(len, got.values())) > 1
 
 
+def test_a_place_enters_eight_cubes_and_meets_each_point_within_reach_once(spark):
+    rnd = random.Random(5)
+    spots = [(rnd.uniform(-180, 180), rnd.choice([90.0, -89.99, rnd.uniform(-90, 90)])) for _ in range(300)]
+    pairs = [((x, y), (x + rnd.uniform(-0.02, 0.02), max(-90.0, min(90.0, y + rnd.uniform(-0.02, 0.02))))) for x, y in spots]
+    both = spark.createDataFrame(pairs, "place struct<lon: double, lat: double>, point struct<lon: double, lat: double>")
+    near = both.where(places.distance_km("point", "place") < 2)
+    cubes = places._near_cubes(near, 2.0)
+    assert cubes.count() == 8 * near.count()
+    met = places._in_cubes(near, 2.0).join(cubes, ["x", "y", "z"]).join(near, ["point", "place"])
+    assert met.count() == near.count() > 100
+
+
 @pytest.mark.parametrize(("lon", "lat", "usable"), [
     ("1.5", "-2", True), ("0", "5", True), ("0", "0.0", False), ("-0", "0", False), ("181", "1", False), ("1", "90.1", False), ("1e1", "1", False),
     (" 1", "1", False), ("", "", False), (None, "1", False), ("180", "-90", True), ("NaN", "1", False), ("1,0", "1", False),
