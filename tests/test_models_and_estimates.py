@@ -29,6 +29,23 @@ def test_click_model_learns_a_planted_signal(spark):
     assert 0 < held < scores.count()
 
 
+def test_training_rows_are_dealt_out_by_their_size(spark, scratch):
+    rows = [{"sessionid": f"s{i - i % 2 * (i % 3 == 0)}", "requestmode": 2 + i % 2, "adplatformproviderid": i % 3, "imei": f"d{i % 9}", "keywords": f"word{i}"} for i in range(1200)]
+    make_events(spark, rows).coalesce(1).write.parquet(f"{scratch}/log")
+    log = spark.read.parquet(f"{scratch}/log")
+    app_dict, stop = spark.createDataFrame([], "appid string, appname string"), spark.createDataFrame([], "word string")
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        scores, _ = models.click_propensity_model(log, app_dict, stop)
+    finally:
+        for key in small:
+            spark.conf.unset(key)
+    in_task = [r["count"] for r in scores.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_task) == 600 and max(in_task) <= 300
+
+
 def test_an_eleventh_tag_still_counts(spark):
     rows = [(u, f"T{i}", 50 - i) for u in ("a", "b") for i in range(10)] + [("a", "X", 1)]
     profiles = spark.createDataFrame(rows, "user_id string, tag string, weight bigint")
